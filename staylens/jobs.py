@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens import schema as S
 from staylens.operators import ingest as I
+from staylens.operators import quantiles as Q
 from staylens.operators import reports as R
+from staylens.operators import sketches as K
+from staylens.operators import snapshots as H
 from staylens.plans import batch as B
+from staylens.plans import results as P
 from staylens.sources import tables
 from staylens.sources.storage import new_run_dir
 
@@ -143,3 +147,113 @@ def top_hosts_by_host_id(spark: SparkSession, root: str) -> DataFrame:
 
 def host_name_collisions(spark: SparkSession, root: str) -> DataFrame:
     return R.host_name_collisions(_accepted(spark, root))
+
+
+# Quantiles and outliers ------------------------------------------------------
+
+
+def median_price_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
+    return Q.median_price_by_neighborhood(_accepted(spark, root))
+
+
+def price_quantiles_by_room_type(spark: SparkSession, root: str) -> DataFrame:
+    return Q.price_quantiles_by_room_type(_accepted(spark, root))
+
+
+def approx_median_price_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
+    return Q.approx_median_price_by_neighborhood(_accepted(spark, root))
+
+
+def approx_price_quantiles_by_room_type(spark: SparkSession, root: str) -> DataFrame:
+    return Q.approx_price_quantiles_by_room_type(_accepted(spark, root))
+
+
+def flag_price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return Q.flag_price_outliers(_accepted(spark, root))
+
+
+# Sketches and samples ----------------------------------------------------------
+
+
+def approx_distinct_hosts_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
+    return K.approx_distinct_hosts_by_neighborhood(_accepted(spark, root))
+
+
+def approx_distinct_listings_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return K.approx_distinct_listings_by_snapshot(_dated(spark, root))
+
+
+def approx_top_hosts(spark: SparkSession, root: str) -> DataFrame:
+    return K.approx_top_hosts(_accepted(spark, root))
+
+
+def sample_listings(spark: SparkSession, root: str) -> DataFrame:
+    return K.sample_listings(_accepted(spark, root))
+
+
+# Snapshot history ----------------------------------------------------------------
+
+
+def _dated(spark: SparkSession, root: str) -> DataFrame:
+    return H.dated_listings(_accepted(spark, root), tables.listing_files(spark, root))
+
+
+def latest_listing_state(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every snapshot, in date order, into a stored current-listings table."""
+    out = new_run_dir(spark, "latest_listing_state")
+    return H.upsert_snapshots(spark, _dated(spark, root), out)
+
+
+def listing_change_log(spark: SparkSession, root: str) -> DataFrame:
+    return H.listing_change_log(_dated(spark, root), tables.listing_files(spark, root))
+
+
+def listing_turnover_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return H.listing_turnover_by_snapshot(_dated(spark, root), tables.listing_files(spark, root))
+
+
+def host_portfolio_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return H.host_portfolio_by_snapshot(_dated(spark, root))
+
+
+def duplicate_listing_ids(spark: SparkSession, root: str) -> DataFrame:
+    return H.duplicate_listing_ids(tables.listing_lines(spark, root))
+
+
+def reports_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return H.reports_by_snapshot(_dated(spark, root))
+
+
+# Stored report results ---------------------------------------------------------------
+
+
+def read_report_results(spark: SparkSession, root: str) -> DataFrame:
+    return P.read_report_results(tables.report_lines(spark, root))
+
+
+def report_availability(spark: SparkSession, root: str) -> DataFrame:
+    return P.report_availability(tables.report_lines(spark, root), tables.report_catalog(spark, root))
+
+
+def dashboard_feed(spark: SparkSession, root: str) -> DataFrame:
+    return P.dashboard_feed(tables.report_lines(spark, root), tables.report_catalog(spark, root))
+
+
+def report_changes_between_runs(spark: SparkSession, root: str) -> DataFrame:
+    return P.report_changes_between_runs(
+        tables.report_lines(spark, root), tables.report_catalog(spark, root)
+    )
+
+
+def export_report_json(spark: SparkSession, root: str) -> DataFrame:
+    """Export every stored report as JSON records and return the records read back."""
+    out = new_run_dir(spark, "export_report_json")
+    P.export_report_json(P.read_report_results(tables.report_lines(spark, root)), out)
+    return P.read_exported_json(spark, out)
+
+
+def export_report_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export every stored report as Key,Value CSV files and return the records read back."""
+    out = new_run_dir(spark, "export_report_csv")
+    P.export_report_csv(P.read_report_results(tables.report_lines(spark, root)), out)
+    return P.read_exported_csv(spark, out)
