@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens import schema as S
+from staylens.operators import clusters as C
 from staylens.operators import ingest as I
+from staylens.operators import models as M
+from staylens.operators import quality as D
 from staylens.operators import quantiles as Q
 from staylens.operators import reports as R
 from staylens.operators import sketches as K
@@ -257,3 +260,33 @@ def export_report_csv(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "export_report_csv")
     P.export_report_csv(P.read_report_results(tables.report_lines(spark, root)), out)
     return P.read_exported_csv(spark, out)
+
+
+# Quality checks, clusters and models ---------------------------------------------
+
+
+def neighborhood_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    return D.neighborhood_spelling_variants(_accepted(spark, root))
+
+
+def reconcile_report_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the lines, then check report totals against line counts."""
+    lines = tables.listing_lines(spark, root)
+    ingest = I.ingest_listings(lines, new_run_dir(spark, "reconcile_report_totals"))
+    return D.reconcile_report_totals(spark, lines, ingest)
+
+
+def relisted_unit_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return C.relisted_unit_clusters(_accepted(spark, root))
+
+
+def listing_location_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return C.listing_location_clusters(_accepted(spark, root))
+
+
+def predict_listing_price(spark: SparkSession, root: str) -> DataFrame:
+    return M.predict_listing_price(_dated(spark, root))
+
+
+def impute_room_type_from_name(spark: SparkSession, root: str) -> DataFrame:
+    return M.impute_room_type_from_name(_dated(spark, root))
