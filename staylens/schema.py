@@ -76,6 +76,8 @@ LISTINGS_SCHEMA = T.StructType(
     + [T.StructField(name, T.StringType()) for name in LISTING_FIELDS]
 )
 
+LISTINGS_DDL = "source_file string, line_no bigint, " + ", ".join(f"{n} string" for n in LISTING_FIELDS)
+
 REPORT_ROWS_SCHEMA = T.StructType(
     [
         T.StructField("report", T.StringType()),
