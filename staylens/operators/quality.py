@@ -7,13 +7,14 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staylens.functions.parsing import non_empty
 from staylens.operators import reports as R
 from staylens.operators.ingest import IngestResult, count_input_lines, read_listings
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def key_normal_form(keys: pd.Series) -> pd.Series:
     """Unicode NFC, surrounding white space removed, then lower-cased."""
     return keys.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
