@@ -25,6 +25,11 @@ from staylens.sources import tables
 from staylens.sources.storage import new_run_dir
 
 
+def _lines_to_store(spark: SparkSession, root: str) -> DataFrame:
+    # Jobs that parse and store every line spread a small input over the cores.
+    return tables.spread(tables.listing_lines(spark, root), "source_file", "line_no")
+
+
 def _accepted(spark: SparkSession, root: str) -> DataFrame:
     return I.accepted_listings(tables.listing_lines(spark, root))
 
@@ -35,7 +40,7 @@ def _accepted(spark: SparkSession, root: str) -> DataFrame:
 def ingest_listings(spark: SparkSession, root: str) -> DataFrame:
     """Parse all listing lines once; store accepted listings and rejects; return the listings."""
     out = new_run_dir(spark, "ingest_listings")
-    result = I.ingest_listings(tables.listing_lines(spark, root), out)
+    result = I.ingest_listings(_lines_to_store(spark, root), out)
     return I.read_listings(spark, result.path)
 
 
@@ -60,7 +65,7 @@ def ingest_quality_by_file(spark: SparkSession, root: str) -> DataFrame:
 
 def _report_job(spark: SparkSession, root: str, name: str) -> DataFrame:
     out = new_run_dir(spark, name)
-    report, _ = B.run_report_job(spark, tables.listing_lines(spark, root), name, out)
+    report, _ = B.run_report_job(spark, _lines_to_store(spark, root), name, out)
     return report
 
 
@@ -93,14 +98,14 @@ def run_all_reports(spark: SparkSession, root: str) -> DataFrame:
     """All catalog reports from one parse of the lines, one folder each."""
     names = B.catalog_reports(tables.report_catalog(spark, root))
     out = new_run_dir(spark, "run_all_reports")
-    return B.run_all_reports(spark, tables.listing_lines(spark, root), out, names)
+    return B.run_all_reports(spark, _lines_to_store(spark, root), out, names)
 
 
 def resume_report_batch(spark: SparkSession, root: str) -> DataFrame:
     """Run the batch, then start it again on the same folder: completed folders are kept."""
     names = B.catalog_reports(tables.report_catalog(spark, root))
     out = new_run_dir(spark, "resume_report_batch")
-    lines = tables.listing_lines(spark, root)
+    lines = _lines_to_store(spark, root)
     B.resume_report_batch(spark, lines, out, names)
     return B.resume_report_batch(spark, lines, out, names)
 
@@ -271,7 +276,7 @@ def neighborhood_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_report_totals(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the lines, then check report totals against line counts."""
-    lines = tables.listing_lines(spark, root)
+    lines = _lines_to_store(spark, root)
     ingest = I.ingest_listings(lines, new_run_dir(spark, "reconcile_report_totals"))
     return D.reconcile_report_totals(spark, lines, ingest)
 

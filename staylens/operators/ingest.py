@@ -11,13 +11,14 @@ All functions take a DataFrame of raw lines with the columns
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staylens.functions.parsing import field_count, is_header, listing_field_columns
+from staylens.functions.parsing import field_count, is_header, split_fields
 from staylens.functions.results import is_blank
 from staylens.schema import FIELD_COUNT, LISTING_FIELDS, LISTINGS_SCHEMA
 from staylens.sources import storage
@@ -43,9 +44,14 @@ def malformed_rows(lines: DataFrame) -> DataFrame:
 
 
 def accepted_listings(lines: DataFrame) -> DataFrame:
-    """One row per accepted line: source_file, line_no and the 16 text fields."""
-    return lines.where(~is_header("line") & (field_count("line") == FIELD_COUNT)).select(
-        "source_file", "line_no", *listing_field_columns("line")
+    """One row per accepted line: source_file, line_no and the 16 text fields.
+
+    The line is split once into an array column and the fields are taken from
+    it, so the split is not repeated per field.
+    """
+    split = lines.where(~is_header("line")).select("source_file", "line_no", split_fields("line").alias("_f"))
+    return split.where(F.size("_f") == FIELD_COUNT).select(
+        "source_file", "line_no", *[F.col("_f")[i].alias(name) for i, name in enumerate(LISTING_FIELDS)]
     )
 
 
@@ -105,14 +111,15 @@ def ingest_listings(lines: DataFrame, dest: str, mode: str = "errorifexists") ->
     ``status``: ``status=accepted`` holds the listings table and
     ``status=rejected`` the rejects table (line and field count).  The count
     of all input lines is recorded with an observation of the same scan and
-    stored next to the tables in ``_metrics``.
+    stored next to the tables in ``_metrics.json``.
     """
-    header = is_header("line")
-    n = field_count("line")
-    status = F.when(header, F.lit("header")).when(n == FIELD_COUNT, F.lit("accepted")).otherwise(
-        F.lit("rejected")
+    split = lines.select("source_file", "line_no", "line", split_fields("line").alias("_f"))
+    status = (
+        F.when(is_header("line"), F.lit("header"))
+        .when(F.size("_f") == FIELD_COUNT, F.lit("accepted"))
+        .otherwise(F.lit("rejected"))
     )
-    classified = lines.select("source_file", "line_no", "line", status.alias("status"), n.alias("field_count"))
+    classified = split.withColumn("status", status)
     obs = Observation("ingest_listings")
     observed = classified.observe(
         obs,
@@ -121,14 +128,15 @@ def ingest_listings(lines: DataFrame, dest: str, mode: str = "errorifexists") ->
         F.sum(F.when(F.col("status") == "accepted", 1).otherwise(0)).alias("accepted_lines"),
         F.sum(F.when(F.col("status") == "rejected", 1).otherwise(0)).alias("rejected_lines"),
     )
+    # Fields come from the array column computed once per line; conditional
+    # expressions would otherwise repeat the split for every field.
     is_acc = F.col("status") == "accepted"
-    fields = [F.when(is_acc, c) for c in listing_field_columns("line")]
     rows = observed.where(F.col("status") != "header").select(
         "source_file",
         "line_no",
-        *[f.alias(name) for f, name in zip(fields, LISTING_FIELDS)],
+        *[F.when(is_acc, F.col("_f")[i]).alias(name) for i, name in enumerate(LISTING_FIELDS)],
         F.when(~is_acc, F.col("line")).alias("line"),
-        F.when(~is_acc, F.col("field_count")).alias("field_count"),
+        F.when(~is_acc, F.size("_f")).alias("field_count"),
         "status",
     )
     rows.write.mode(mode).partitionBy("status").parquet(dest)
@@ -140,14 +148,16 @@ def ingest_listings(lines: DataFrame, dest: str, mode: str = "errorifexists") ->
         accepted_lines=int(m.get("accepted_lines") or 0),
         rejected_lines=int(m.get("rejected_lines") or 0),
     )
-    spark = lines.sparkSession
-    spark.createDataFrame(
-        [(result.input_lines, result.header_lines, result.accepted_lines, result.rejected_lines)],
-        "input_lines long, header_lines long, accepted_lines long, rejected_lines long",
-    ).coalesce(1).write.mode(mode).json(f"{dest}/_metrics")
+    metrics = {k: getattr(result, k) for k in ("input_lines", "header_lines", "accepted_lines", "rejected_lines")}
+    storage.write_text_file(lines.sparkSession, f"{dest}/_metrics.json", json.dumps(metrics) + "\n")
     return result
 
 
+def read_ingest_metrics(spark: SparkSession, dest: str) -> dict[str, int]:
+    """Line counts recorded by an ingest run."""
+    return json.loads(storage.read_text_file(spark, f"{dest}/_metrics.json"))
+
+
 def read_listings(spark: SparkSession, dest: str) -> DataFrame:
     """The stored listings table of an ingest run."""
     return _read_status(spark, dest, "accepted").select(*LISTING_COLUMNS)

@@ -41,6 +41,27 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (a few lines of metadata) without running a Spark job."""
+    p, fs = _hadoop_path(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """Read a small text file written by ``write_text_file``."""
+    p, fs = _hadoop_path(spark, path)
+    stream = fs.open(p)
+    try:
+        jvm = spark.sparkContext._jvm
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder; empty when it does not exist."""
     p, fs = _hadoop_path(spark, path)

@@ -8,6 +8,7 @@ prune columns and push filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(root: str, name: str) -> str:
@@ -24,6 +25,19 @@ def listing_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "listing_lines").select("source_file", "line_no", "line")
 
 
+def spread(df: DataFrame, *key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` over all cores when it has fewer partitions than cores.
+
+    A large input already has far more splits than cores and is returned
+    unchanged, so no shuffle is added at scale.  Hashing on a key keeps the
+    placement deterministic if a task is retried.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, F.xxhash64(*key))
+
+
 def listing_files(spark: SparkSession, root: str) -> DataFrame:
     """Landing log of listing files: source_file, snapshot_date, landed_at."""
     return read_table(spark, root, "listing_files").select("source_file", "snapshot_date", "landed_at")
