@@ -84,10 +84,9 @@ def price_double_or_null(price: Column | str = "price") -> Column:
 
 
 def _strict(parsed: Column, raw: Column, rule: str) -> Column:
+    # The parse appears once, which keeps the generated code small.
     message = F.concat(F.lit(f"unreadable price under the {rule} rule: '"), raw, F.lit("'"))
-    return F.when(raw.isNull(), F.lit(None)).when(parsed.isNotNull(), parsed).otherwise(
-        F.raise_error(message)
-    )
+    return F.coalesce(parsed, F.when(raw.isNotNull(), F.raise_error(message)))
 
 
 def parse_price_int(price: Column | str = "price") -> Column:

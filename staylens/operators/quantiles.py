@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.parsing import non_empty, parse_price_int
-from staylens.operators.joins import join_small
+from staylens.operators.joins import join_small, materialize
 
 QUARTILES = [0.25, 0.5, 0.75, 0.9]
 APPROX_ACCURACY = 10_000
@@ -81,7 +81,8 @@ def flag_price_outliers(listings: DataFrame, threshold: float = 5.0) -> DataFram
     flagged.
     """
     priced = _priced(listings, "neighborhood").where(F.col("price").isNotNull())
-    hist = priced.groupBy("neighborhood", "price").agg(F.count(F.lit(1)).alias("n"))
+    # One row per (neighborhood, distinct price): computed once, read three times.
+    hist = materialize(priced.groupBy("neighborhood", "price").agg(F.count(F.lit(1)).alias("n")))
     med = hist.groupBy("neighborhood").agg(F.percentile("price", 0.5, F.col("n")).alias("median_price"))
     dev = hist.join(med, "neighborhood").select(
         "neighborhood", F.abs(F.col("price") - F.col("median_price")).alias("dev"), "n"

@@ -43,21 +43,24 @@ def mean_price_by(listings: DataFrame, *keys: str, whole_number: bool = False) -
 
     With ``whole_number`` the price is read by the whole-number rule and summed
     as a 64-bit integer, so the sum is exact; otherwise it is read as a
-    decimal number.
+    decimal number.  The price is read once, in its own projection.
     """
-    kept = _keyed(listings, *keys)
     if whole_number:
         price = parse_price_int("price").cast("long")
-        return kept.groupBy(*keys).agg(
-            (F.sum(price) / F.count(price)).alias("avg_price"),
-            F.count(F.lit(1)).alias("listing_count"),
-        )
-    price = parse_price_double("price")
-    return kept.groupBy(*keys).agg(
-        F.avg(price).alias("avg_price"), F.count(F.lit(1)).alias("listing_count")
+    else:
+        price = parse_price_double("price")
+    priced = _keyed(listings, *keys).select(*keys, price.alias("_p"))
+    return priced.groupBy(*keys).agg(
+        (F.sum("_p") / F.count("_p")).alias("avg_price"), F.count(F.lit(1)).alias("listing_count")
     )
 
 
+def _banded(listings: DataFrame, *keys: str) -> DataFrame:
+    # Lines without a price have no band; the price is read once before banding.
+    priced = listings.where(F.col("price").isNotNull()).select(*keys, parse_price_int("price").alias("_p"))
+    return priced.select(*keys, price_band("_p").alias("price_range"))
+
+
 def count_by(listings: DataFrame, *keys: str) -> DataFrame:
     """Number of lines per key; the price is never read."""
     return _keyed(listings, *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("listing_count"))
@@ -86,13 +89,7 @@ def label_price_range(listings: DataFrame) -> DataFrame:
 
 def count_listings_by_price_range(listings: DataFrame) -> DataFrame:
     """Number of lines per price band; bands without lines are absent."""
-    band = price_band(parse_price_int("price"))
-    return (
-        listings.select(band.alias("price_range"))
-        .where(F.col("price_range").isNotNull())
-        .groupBy("price_range")
-        .agg(F.count(F.lit(1)).alias("listing_count"))
-    )
+    return _banded(listings).groupBy("price_range").agg(F.count(F.lit(1)).alias("listing_count"))
 
 
 def count_listings_by_host(listings: DataFrame) -> DataFrame:
@@ -133,13 +130,8 @@ def avg_price_by_sub_neighborhood(listings: DataFrame) -> DataFrame:
 
 def count_listings_by_neighborhood_and_price_range(listings: DataFrame) -> DataFrame:
     """Lines per (neighborhood, price band)."""
-    kept = _keyed(listings, "neighborhood")
-    return (
-        kept.select("neighborhood", price_band(parse_price_int("price")).alias("price_range"))
-        .where(F.col("price_range").isNotNull())
-        .groupBy("neighborhood", "price_range")
-        .agg(F.count(F.lit(1)).alias("listing_count"))
-    )
+    banded = _banded(_keyed(listings, "neighborhood"), "neighborhood")
+    return banded.groupBy("neighborhood", "price_range").agg(F.count(F.lit(1)).alias("listing_count"))
 
 
 def room_type_share_by_neighborhood(listings: DataFrame) -> DataFrame:

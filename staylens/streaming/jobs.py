@@ -94,10 +94,8 @@ def start_average_price_by_room_type(
     An unreadable price in a kept line fails the stream.
     """
     listings = I.accepted_listings(listing_file_stream(spark, landing_dir, max_files_per_trigger))
-    sums = listings.where(non_empty("room_type")).groupBy("room_type").agg(
-        F.sum(parse_price_int("price").cast("long")).alias("price_sum"),
-        F.count(parse_price_int("price")).alias("priced_lines"),
-    )
+    priced = listings.where(non_empty("room_type")).select("room_type", parse_price_int("price").cast("long").alias("p"))
+    sums = priced.groupBy("room_type").agg(F.sum("p").alias("price_sum"), F.count("p").alias("priced_lines"))
 
     def shape(batch: DataFrame) -> DataFrame:
         return batch.select("room_type", (F.col("price_sum") / F.col("priced_lines")).alias("avg_price"))
