@@ -8,14 +8,13 @@ report.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from staylens.functions.results import tuple_key_exact, tuple_text, tuple_value_exact
 from staylens.sources import storage
+from staylens.sources.published import publish_once
 
 
 class ReportFolderExists(FileExistsError):
@@ -61,10 +60,11 @@ def publish_report(
     """
     if storage.exists(spark, folder):
         raise ReportFolderExists(f"report folder already exists: {folder}")
-    parent, _, name = folder.rstrip("/").rpartition("/")
-    attempt = f"{parent}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
-    write_tuple_text(report, attempt, key, value, single_file=single_file)
-    storage.rename(spark, attempt, folder)
+    written = publish_once(
+        spark, folder, lambda path: write_tuple_text(report, path, key, value, single_file=single_file)
+    )
+    if not written:
+        raise ReportFolderExists(f"report folder appeared while writing: {folder}")
 
 
 def read_tuple_text(spark: SparkSession, folder: str) -> DataFrame:
