@@ -295,3 +295,11 @@ def predict_listing_price(spark: SparkSession, root: str) -> DataFrame:
 
 def impute_room_type_from_name(spark: SparkSession, root: str) -> DataFrame:
     return M.impute_room_type_from_name(_dated(spark, root))
+
+
+def count_listings_by_room_type(spark: SparkSession, root: str) -> DataFrame:
+    return R.count_listings_by_room_type(_accepted(spark, root))
+
+
+def availability_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
+    return R.availability_by_neighborhood(_accepted(spark, root))

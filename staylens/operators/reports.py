@@ -198,3 +198,27 @@ def price_token_outcomes(listings: DataFrame) -> DataFrame:
         price_int_or_null("price").alias("price_int"),
         price_double_or_null("price").alias("price_double"),
     )
+
+
+def count_listings_by_room_type(listings: DataFrame) -> DataFrame:
+    """Number of lines per room type, the count companion of the room-type mean."""
+    return count_by(listings, "room_type")
+
+
+def availability_by_neighborhood(listings: DataFrame) -> DataFrame:
+    """Mean days available in the next year, and the share of fully booked lines, per neighborhood.
+
+    availability_365 is read by the whole-number rule; lines whose value is not
+    a whole number between 0 and 365 are counted in listing_count but left out
+    of the mean and the share.
+    """
+    days = price_int_or_null("availability_365")
+    kept = _keyed(listings, "neighborhood").select(
+        "neighborhood", F.when(days.between(0, 365), days).alias("_d")
+    )
+    return kept.groupBy("neighborhood").agg(
+        F.count(F.lit(1)).alias("listing_count"),
+        F.count("_d").alias("rated_lines"),
+        F.avg("_d").alias("avg_available_days"),
+        (F.sum(F.when(F.col("_d") == 0, 1).otherwise(0)) / F.count("_d")).alias("fully_booked_share"),
+    )
