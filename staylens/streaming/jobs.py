@@ -135,7 +135,7 @@ def file_landing(files: DataFrame) -> DataFrame:
 def start_accepted_lines_by_snapshot(
     spark: SparkSession,
     landing_dir: str,
-    files: DataFrame,
+    files,
     out_dir: str,
     lateness_hours: int = LATENESS_HOURS,
     trigger: dict | None = None,
@@ -148,29 +148,29 @@ def start_accepted_lines_by_snapshot(
     counted apart and recorded, per file, in ``late_files/``.  A date is
     closed once a file has landed beyond its lateness limit.  The rule
     depends only on each file, so landing order never changes the counts.
+
+    The stream keeps one running count per file in its state.  ``files`` is
+    the landing log, or a function returning it; a function is called for
+    every batch, so a log that grows while the stream runs is read fresh.
     """
     stream = listing_file_stream(spark, landing_dir, max_files_per_trigger)
-    accepted = I.accepted_listings(stream).select("source_file")
-    landing = file_landing(files)
-    deadline = F.col("snapshot_date").cast("timestamp") + F.expr(f"INTERVAL {lateness_hours} HOURS")
-    dated = accepted.join(landing, "source_file").withColumn("late", F.col("landed_at") > deadline)
-    per_file = dated.groupBy("source_file", "snapshot_date", "landed_at", "late").agg(
-        F.count(F.lit(1)).alias("lines")
-    )
+    per_file = I.accepted_listings(stream).groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
+    load_files = files if callable(files) else (lambda: files)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        late_files = batch.where("late").select("source_file", "snapshot_date", "landed_at", "lines")
+        landing = file_landing(load_files())
+        deadline = F.col("snapshot_date").cast("timestamp") + F.expr(f"INTERVAL {lateness_hours} HOURS")
+        dated = batch.join(landing, "source_file").withColumn("late", F.col("landed_at") > deadline).persist()
+        late_files = dated.where("late").select("source_file", "snapshot_date", "landed_at", "lines")
         P.publish_parquet(late_files, P.batch_folder(f"{out_dir}/late_files", batch_id))
-        newest = batch.agg(F.max("landed_at")).first()[0]
-        per_date = batch.groupBy("snapshot_date").agg(
+        newest = dated.agg(F.max("landed_at")).first()[0]
+        per_date = dated.groupBy("snapshot_date").agg(
             F.sum(F.when(~F.col("late"), F.col("lines")).otherwise(0)).cast("long").alias("accepted_lines"),
             F.sum(F.when(F.col("late"), F.col("lines")).otherwise(0)).cast("long").alias("late_lines"),
         )
-        limit = F.col("snapshot_date").cast("timestamp") + F.expr(f"INTERVAL {lateness_hours} HOURS")
-        closed = F.lit(newest).cast("timestamp") > limit if newest is not None else F.lit(False)
+        closed = F.lit(newest).cast("timestamp") > deadline if newest is not None else F.lit(False)
         P.publish_parquet(per_date.withColumn("closed", closed), P.batch_folder(f"{out_dir}/published", batch_id))
-        batch.unpersist()
+        dated.unpersist()
 
     return _start(per_file, out_dir, "accepted_lines_by_snapshot", "complete", sink, trigger)
 
@@ -244,7 +244,7 @@ def read_ingested_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_upsert_current_listings(
     spark: SparkSession,
     landing_dir: str,
-    files: DataFrame,
+    files,
     out_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int = 1,
@@ -254,16 +254,18 @@ def start_upsert_current_listings(
     Batch ``n`` reads the newest table version and writes version ``n + 1``;
     a replayed batch finds its version already written and skips it.  The
     merge keeps the newest snapshot per listing whatever the landing order.
+    ``files`` is the landing log, or a function returning it, called per batch.
     """
     stream = listing_file_stream(spark, landing_dir, max_files_per_trigger)
     table_dir = f"{out_dir}/table"
+    load_files = files if callable(files) else (lambda: files)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         target = f"{table_dir}/version={batch_id + 1:08d}"
         if storage.exists(spark, target):
             return
         version, current = H.latest_version(spark, table_dir)
-        dated = H.dated_listings(I.accepted_listings(batch), files)
+        dated = H.dated_listings(I.accepted_listings(batch), load_files())
         updates = H.state_rows(H.snapshot_states(dated))
         merged = H.merge_listing_state(current, updates)
         P.publish_once(spark, target, lambda path: merged.write.parquet(path))
