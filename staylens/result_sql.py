@@ -1,4 +1,4 @@
-"""Reference SQL: a plain SQL statement of what a job returns, kept beside its code.
+"""Result SQL: a plain SQL statement of what a job returns, kept beside its code.
 
 Each ``.sql`` file in a ``sql/`` folder of the package is named after the job
 whose result it states.  The statements read the input tables as views of the
@@ -15,7 +15,7 @@ _FOLDERS = ("operators/sql", "plans/sql", "streaming/sql")
 
 
 def available() -> dict[str, Path]:
-    """Job name -> path of its reference SQL file."""
+    """Job name -> path of its result SQL file."""
     out: dict[str, Path] = {}
     for folder in _FOLDERS:
         for path in sorted((_ROOT / folder).glob("*.sql")):
@@ -24,5 +24,5 @@ def available() -> dict[str, Path]:
 
 
 def load(name: str) -> str:
-    """The reference SQL of one job."""
+    """The result SQL of one job."""
     return available()[name].read_text()

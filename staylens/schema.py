@@ -1,7 +1,7 @@
 """Names and constants shared by every job.
 
 The listing files are positional CSV: field meaning depends only on position,
-so the 16 names below are the contract between the parser and the reports.
+so the 16 names below are what the parser and the reports agree on.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute force, exact answers or held-out accuracy."""
+"""Jobs without result SQL, checked against brute force, exact answers or held-out accuracy."""
 
 import math
 from collections import Counter, defaultdict
