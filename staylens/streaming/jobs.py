@@ -209,21 +209,26 @@ def start_ingest_listing_files(
 
     Files already ingested by an earlier batch are skipped by name, so a
     delivery that reaches the landing folder under another name is ignored
-    too; the per-batch list of file names is the only extra state.
+    too.  Each batch publishes the full list of ingested file names, so the
+    next batch reads one small folder, whatever the number of batches.
     """
     stream = listing_file_stream(spark, landing_dir, max_files_per_trigger)
+    files_root = f"{out_dir}/files"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        files_root = f"{out_dir}/files"
-        done = [i for i in P.published_batches(spark, files_root) if i < batch_id]
+        earlier = [i for i in P.published_batches(spark, files_root) if i < batch_id]
         lines = batch.dropDuplicates(["source_file", "line_no"])
-        if done:
-            seen = spark.read.schema("source_file string").parquet(*[P.batch_folder(files_root, i) for i in done])
+        seen = None
+        if earlier:
+            seen = spark.read.schema("source_file string").parquet(P.batch_folder(files_root, earlier[-1]))
             lines = lines.join(seen, "source_file", "left_anti")
         lines = lines.persist()
         P.publish_parquet(I.accepted_listings(lines), P.batch_folder(f"{out_dir}/listings", batch_id))
         P.publish_parquet(I.malformed_rows(lines), P.batch_folder(f"{out_dir}/rejects", batch_id))
-        P.publish_parquet(lines.select("source_file").distinct(), P.batch_folder(files_root, batch_id))
+        names = lines.select("source_file").distinct()
+        if seen is not None:
+            names = names.unionByName(seen).distinct()
+        P.publish_parquet(names, P.batch_folder(files_root, batch_id))
         lines.unpersist()
 
     return _start(stream, out_dir, "ingest_listing_files", "append", sink, trigger)
