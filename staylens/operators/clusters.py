@@ -29,7 +29,7 @@ from staylens.functions.parsing import non_empty, price_double_or_null
 from staylens.operators.joins import materialize
 
 CELL = 0.001
-COORD_TYPE = "decimal(24,12)"
+COORD_TYPE = "decimal(38,12)"
 MAX_ROUNDS = 100
 
 
@@ -39,8 +39,10 @@ def name_key(name) -> F.Column:
 
 
 def _coord(text: str) -> F.Column:
-    # Only texts that read as decimal numbers; non-finite values never link.
-    return F.when(price_double_or_null(text).isNotNull(), F.trim(F.col(text)).try_cast(COORD_TYPE))
+    # A decimal number as the JVM reads it (surrounding white space and a d/f
+    # suffix allowed), as an exact decimal; NaN and Infinity read as null,
+    # which is harmless since they are never within range of anything.
+    return F.regexp_replace(F.col(text), r"^\s+|[dDfF]?\s*$", "").try_cast(COORD_TYPE)
 
 
 def unit_points(listings: DataFrame) -> DataFrame:
@@ -52,8 +54,9 @@ def unit_points(listings: DataFrame) -> DataFrame:
         name_key(F.col("name")).alias("name_key"),
         _coord("latitude").alias("lat"),
         _coord("longitude").alias("lon"),
-    ).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    pts = pts.distinct()
+    ).distinct()
+    # Filtering after the points are written keeps the coordinate reading out of the scan filter.
+    pts = materialize(pts).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     # Exact decimal arithmetic keeps every point of a cell within range of the others.
     per_degree = F.lit(round(1 / CELL))
     return pts.withColumn("cell_lat", F.floor(F.col("lat") * per_degree).cast("long")).withColumn(

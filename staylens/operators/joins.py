@@ -1,11 +1,16 @@
-"""Joins against a side whose size is checked before it is broadcast.
+"""Materialized intermediates, and joins against a side whose size is checked before it is broadcast.
+
+``materialize`` writes a DataFrame once as Parquet into the shared folder
+named by ``spark.checkpoint.dir`` and reads it back: the result is computed
+by one job, its lineage is cut, and later reads are columnar and carry real
+size statistics.  (An eager ``checkpoint()`` of an uncached DataFrame would
+compute it twice: once to count it and once to write it.)
 
 A broadcast join avoids shuffling the large side, but only a side that is
 known to be small may be sent to every executor.  ``join_small`` first
-materializes the small side (a reliable checkpoint, so it is computed once),
-counts it, and broadcasts it only when it holds at most ``max_rows`` rows;
-beyond that the join is left to Spark's shuffle join, with adaptive
-execution splitting skewed partitions.
+materializes the small side, counts it, and broadcasts it only when it holds
+at most ``max_rows`` rows; beyond that the join is left to Spark's shuffle
+join, with adaptive execution splitting skewed partitions.
 """
 
 from __future__ import annotations
@@ -13,16 +18,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.sources.storage import ensure_checkpoint_dir
+import uuid
+
+from staylens.sources.storage import shared_root
 
 # Default bound for broadcasting a lookup table (rows).
 BROADCAST_MAX_ROWS = 2_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a DataFrame once into the shared checkpoint folder and cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute a DataFrame once into the shared folder and read it back, cutting its lineage."""
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/staylens/_materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def join_small(

@@ -12,18 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.sources.storage import ensure_checkpoint_dir
+from staylens.operators.joins import materialize
 
 
 def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Add a 1-based rank following ``order``, which must be a total order."""
-    ensure_checkpoint_dir(df.sparkSession)
     cols = df.columns
-    sorted_rows = (
+    # Written once, so the partition ids and row ids stay fixed for both reads below.
+    sorted_rows = materialize(
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     # One row per partition: bounded by the partition count, not the data.
     parts = sorted_rows.groupBy("_part").agg(
