@@ -65,15 +65,51 @@ def unit_points(listings: DataFrame) -> DataFrame:
 
 
 def unit_links(points: DataFrame) -> DataFrame:
-    """Edges (a, b) between listing ids whose points link, enough to give the same components."""
+    """Edges (a, b) between listing ids whose points link, enough to give the same components.
+
+    * Points of one cell are within range of each other: each is linked to the
+      cell's smallest id.
+    * A cell sharing an edge with the point's cell lies in the same latitude row
+      or longitude column, so one coordinate is always within range and the
+      other only has to reach the neighbour's nearest extreme: a join with one
+      row of extremes per cell decides it.
+    * Only a corner neighbour needs the points themselves, found by a semi-join
+      that stops at the first point in range.
+    """
     group = ["host_id", "name_key", "cell_lat", "cell_lon"]
-    reps = points.groupBy(*group).agg(F.min("listing_id").alias("rep"))
-    star = points.join(reps, group).select(F.col("listing_id").alias("a"), F.col("rep").alias("b"))
+    cells = points.groupBy(*group).agg(
+        F.min("listing_id").alias("rep"),
+        F.min("lat").alias("min_lat"), F.max("lat").alias("max_lat"),
+        F.min("lon").alias("min_lon"), F.max("lon").alias("max_lon"),
+    )
+    star = points.join(cells.select(*group, "rep"), group).select(
+        F.col("listing_id").alias("a"), F.col("rep").alias("b")
+    )
+    delta = F.lit(CELL).cast(COORD_TYPE)
 
-    offsets = [(di, dj) for di in (-1, 0, 1) for dj in (-1, 0, 1) if (di, dj) != (0, 0)]
+    def shifted(di: int, dj: int) -> DataFrame:
+        return points.select(
+            "listing_id", "host_id", "name_key", "lat", "lon",
+            (F.col("cell_lat") + di).alias("t_lat"), (F.col("cell_lon") + dj).alias("t_lon"),
+        )
+
+    target = cells.withColumnRenamed("cell_lat", "t_lat").withColumnRenamed("cell_lon", "t_lon")
+    keys = ["host_id", "name_key", "t_lat", "t_lon"]
+    reaches = {
+        (1, 0): F.col("min_lat") - F.col("lat") <= delta,
+        (-1, 0): F.col("lat") - F.col("max_lat") <= delta,
+        (0, 1): F.col("min_lon") - F.col("lon") <= delta,
+        (0, -1): F.col("lon") - F.col("max_lon") <= delta,
+    }
+    edge_links = [
+        shifted(di, dj).join(target, keys).where(cond).select(F.col("listing_id").alias("a"), F.col("rep").alias("b"))
+        for (di, dj), cond in reaches.items()
+    ]
+
+    corners = [(1, 1), (1, -1), (-1, 1), (-1, -1)]
     probe = points.select(
         "listing_id", "host_id", "name_key", "lat", "lon",
-        F.explode(F.array(*[F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj")) for di, dj in offsets])).alias("o"),
+        F.explode(F.array(*[F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj")) for di, dj in corners])).alias("o"),
         "cell_lat", "cell_lon",
     ).select(
         "listing_id", "host_id", "name_key", "lat", "lon",
@@ -90,16 +126,17 @@ def unit_links(points: DataFrame) -> DataFrame:
         & (probe.name_key == q.q_name)
         & (probe.t_lat == q.q_cl)
         & (probe.t_lon == q.q_cn)
-        & (F.abs(probe.lat - q.q_lat) <= F.lit(CELL).cast(COORD_TYPE))
-        & (F.abs(probe.lon - q.q_lon) <= F.lit(CELL).cast(COORD_TYPE))
+        & (F.abs(probe.lat - q.q_lat) <= delta)
+        & (F.abs(probe.lon - q.q_lon) <= delta)
     )
     near = probe.join(q, cond, "left_semi")
-    cross = near.join(
-        reps.withColumnRenamed("cell_lat", "t_lat").withColumnRenamed("cell_lon", "t_lon"),
-        ["host_id", "name_key", "t_lat", "t_lon"],
-    ).select(F.col("listing_id").alias("a"), F.col("rep").alias("b"))
-    edges = star.unionByName(cross).where(F.col("a") != F.col("b"))
-    return edges.distinct()
+    corner_links = near.join(target.select(*keys, "rep"), keys).select(
+        F.col("listing_id").alias("a"), F.col("rep").alias("b")
+    )
+    edges = star
+    for e in edge_links + [corner_links]:
+        edges = edges.unionByName(e)
+    return edges.where(F.col("a") != F.col("b")).distinct()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:

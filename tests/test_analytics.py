@@ -194,3 +194,25 @@ def test_models_beat_their_baselines_on_the_latest_snapshot(spark, data_root):
     top = train.where("room_type <> ''").groupBy("room_type").count().orderBy(F.desc("count")).first()[0]
     base = scored.where("room_type <> ''").agg(F.avg((F.col("room_type") == top).cast("double"))).first()[0]
     assert acc >= 0.8 and acc > base
+
+
+@pytest.mark.parametrize("spread", [40, 160])
+def test_relisted_clusters_match_brute_force_on_random_points(spark, spread):
+    import random
+
+    rng = random.Random(spread)
+    rows = []
+    for i in range(400):
+        host = rng.choice(["h1", "h2"])
+        title = rng.choice(["Loft", "Loft ", "Studio"])
+        # Made-up coordinates on a 0.0001 grid inside a few 0.001 cells, so
+        # boundaries, exact 0.001 steps and corners all occur.
+        lat = f"{40 + rng.randrange(0, spread) / 10000:.4f}"
+        lon = f"{-73 - rng.randrange(0, spread) / 10000:.4f}"
+        rows.append((str(1000 + i), title, host, lat, lon))
+    cols = ["id", "name", "host_id", "latitude", "longitude"]
+    df = spark.createDataFrame(rows, cols).withColumn("source_file", F.lit("f")).withColumn("line_no", F.lit(1))
+    got = {r.listing_id: (r.cluster_id, r.cluster_size) for r in C.relisted_unit_clusters(df).collect()}
+    want = _brute_force_clusters(df.collect())
+    assert got == want
+    assert len({c for c, _ in want.values()}) > 1
