@@ -160,3 +160,11 @@ def test_resume_keeps_complete_folders_and_replaces_incomplete_ones(spark, scrat
     assert storage.list_names(spark, f"{out}/count_listings_by_neighborhood") == kept
     again = sorted(B.resume_report_batch(spark, lines, out).collect())
     assert again == clean
+
+
+def test_batch_over_a_header_only_file_writes_empty_folders(spark, scratch):
+    lines = lines_df(spark, EDGE_CASE_FILE.split("\n")[0])
+    rows = B.run_all_reports(spark, lines, scratch)
+    assert rows.count() == 0
+    for name in ("avg_price_by_neighborhood", "top_hosts_by_listings"):
+        assert storage.is_complete(spark, f"{scratch}/{name}")
