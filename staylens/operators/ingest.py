@@ -26,9 +26,26 @@ from staylens.sources import storage
 LISTING_COLUMNS = ("source_file", "line_no") + LISTING_FIELDS
 
 
+def drop_header_lines(lines: DataFrame) -> DataFrame:
+    """Every line except headers (lines starting with 'id', case-sensitive)."""
+    return lines.where(~is_header("line"))
+
+
+def keep_well_formed(split: DataFrame, fields: str = "_f") -> DataFrame:
+    """Rows whose split line has exactly 16 fields."""
+    return split.where(F.size(fields) == FIELD_COUNT)
+
+
+def project_listing_fields(split: DataFrame, fields: str = "_f") -> DataFrame:
+    """source_file, line_no and the 16 named fields of split lines, by position."""
+    return split.select(
+        "source_file", "line_no", *[F.col(fields)[i].alias(name) for i, name in enumerate(LISTING_FIELDS)]
+    )
+
+
 def line_field_counts(lines: DataFrame) -> DataFrame:
     """Field count of every non-header line and whether it is accepted."""
-    counted = lines.where(~is_header("line")).select(
+    counted = drop_header_lines(lines).select(
         "source_file", "line_no", field_count("line").alias("field_count")
     )
     return counted.withColumn("accepted", F.col("field_count") == FIELD_COUNT)
@@ -37,7 +54,7 @@ def line_field_counts(lines: DataFrame) -> DataFrame:
 def malformed_rows(lines: DataFrame) -> DataFrame:
     """Rejects table: every non-header line that does not have 16 fields."""
     return (
-        lines.where(~is_header("line"))
+        drop_header_lines(lines)
         .select("source_file", "line_no", "line", field_count("line").alias("field_count"))
         .where(F.col("field_count") != FIELD_COUNT)
     )
@@ -49,10 +66,8 @@ def accepted_listings(lines: DataFrame) -> DataFrame:
     The line is split once into an array column and the fields are taken from
     it, so the split is not repeated per field.
     """
-    split = lines.where(~is_header("line")).select("source_file", "line_no", split_fields("line").alias("_f"))
-    return split.where(F.size("_f") == FIELD_COUNT).select(
-        "source_file", "line_no", *[F.col("_f")[i].alias(name) for i, name in enumerate(LISTING_FIELDS)]
-    )
+    split = drop_header_lines(lines).select("source_file", "line_no", split_fields("line").alias("_f"))
+    return project_listing_fields(keep_well_formed(split))
 
 
 def count_input_lines(lines: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ from staylens.operators.ranking import rank_rows
 from staylens.schema import TOP_K
 
 
-def _keyed(listings: DataFrame, *keys: str) -> DataFrame:
+def drop_empty_keys(listings: DataFrame, *keys: str) -> DataFrame:
+    """Rows whose key columns are all non-empty; a null key counts as empty."""
     cond = None
     for k in keys:
         c = non_empty(k)
@@ -38,6 +39,7 @@ def _keyed(listings: DataFrame, *keys: str) -> DataFrame:
     return listings.where(cond)
 
 
+
 def mean_price_by(listings: DataFrame, *keys: str, whole_number: bool = False) -> DataFrame:
     """Unrounded mean price and line count per key.
 
@@ -49,7 +51,7 @@ def mean_price_by(listings: DataFrame, *keys: str, whole_number: bool = False) -
         price = parse_price_int("price").cast("long")
     else:
         price = parse_price_double("price")
-    priced = _keyed(listings, *keys).select(*keys, price.alias("_p"))
+    priced = drop_empty_keys(listings, *keys).select(*keys, price.alias("_p"))
     return priced.groupBy(*keys).agg(
         (F.sum("_p") / F.count("_p")).alias("avg_price"), F.count(F.lit(1)).alias("listing_count")
     )
@@ -63,7 +65,7 @@ def _banded(listings: DataFrame, *keys: str) -> DataFrame:
 
 def count_by(listings: DataFrame, *keys: str) -> DataFrame:
     """Number of lines per key; the price is never read."""
-    return _keyed(listings, *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("listing_count"))
+    return drop_empty_keys(listings, *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("listing_count"))
 
 
 def avg_price_by_neighborhood(listings: DataFrame) -> DataFrame:
@@ -130,7 +132,7 @@ def avg_price_by_sub_neighborhood(listings: DataFrame) -> DataFrame:
 
 def count_listings_by_neighborhood_and_price_range(listings: DataFrame) -> DataFrame:
     """Lines per (neighborhood, price band)."""
-    banded = _banded(_keyed(listings, "neighborhood"), "neighborhood")
+    banded = _banded(drop_empty_keys(listings, "neighborhood"), "neighborhood")
     return banded.groupBy("neighborhood", "price_range").agg(F.count(F.lit(1)).alias("listing_count"))
 
 
@@ -160,7 +162,7 @@ def top_hosts_by_host_id(listings: DataFrame, k: int = TOP_K) -> DataFrame:
     Ties in count go to the smaller host id; the name is the most frequent
     non-empty host_name of that id, ties to the smallest, null if none.
     """
-    kept = _keyed(listings, "host_id")
+    kept = drop_empty_keys(listings, "host_id")
     order = [F.col("listing_count").desc(), F.col("host_id").asc()]
     top = kept.groupBy("host_id").agg(F.count(F.lit(1)).alias("listing_count")).orderBy(*order).limit(k)
     # The window runs over the k kept rows.
@@ -180,7 +182,7 @@ def top_hosts_by_host_id(listings: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def host_name_collisions(listings: DataFrame) -> DataFrame:
     """Host names used by two or more host ids, which name-based reports merge."""
-    kept = _keyed(listings, "host_name", "host_id")
+    kept = drop_empty_keys(listings, "host_name", "host_id")
     per_id = kept.groupBy("host_name", "host_id").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_id.groupBy("host_name")
@@ -213,7 +215,7 @@ def availability_by_neighborhood(listings: DataFrame) -> DataFrame:
     of the mean and the share.
     """
     days = price_int_or_null("availability_365")
-    kept = _keyed(listings, "neighborhood").select(
+    kept = drop_empty_keys(listings, "neighborhood").select(
         "neighborhood", F.when(days.between(0, 365), days).alias("_d")
     )
     return kept.groupBy("neighborhood").agg(

@@ -107,6 +107,18 @@ def read_report(spark: SparkSession, spec: ReportSpec, folder: str) -> DataFrame
     return typed
 
 
+def count_report_groups(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Per named report: its number of rows in (report, key, value) rows, and whether it can be shown.
+
+    A report without rows gets 0 and is unavailable.
+    """
+    counts = rows.groupBy("report").agg(F.count(F.lit(1)).alias("group_count"))
+    wanted = rows.sparkSession.createDataFrame([(n,) for n in names], "report string")
+    out = wanted.join(counts, "report", "left")
+    n = F.coalesce(F.col("group_count"), F.lit(0)).cast("long")
+    return out.select("report", n.alias("group_count"), (n > 0).alias("available"))
+
+
 def read_report_rows(spark: SparkSession, name: str, folder: str) -> DataFrame:
     """A published report folder as (report, key, value) rows."""
     return read_tuple_text(spark, folder).select(F.lit(name).alias("report"), "key", "value")

@@ -168,3 +168,11 @@ def test_batch_over_a_header_only_file_writes_empty_folders(spark, scratch):
     assert rows.count() == 0
     for name in ("avg_price_by_neighborhood", "top_hosts_by_listings"):
         assert storage.is_complete(spark, f"{scratch}/{name}")
+
+
+def test_count_report_groups_marks_empty_reports(spark, scratch):
+    rows = B.run_all_reports(spark, lines_df(spark), scratch)
+    names = ["avg_price_by_neighborhood", "top_hosts_by_listings", "count_listings_by_host"]
+    got = {r.report: (r.group_count, r.available) for r in B.count_report_groups(rows, names).collect()}
+    assert got == {"avg_price_by_neighborhood": (5, True), "top_hosts_by_listings": (10, True),
+                   "count_listings_by_host": (0, False)}
