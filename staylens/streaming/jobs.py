@@ -125,6 +125,11 @@ def start_top_hosts(
     return _start(top, out_dir, "top_hosts", "complete", _report_publisher(out_dir, shape), trigger)
 
 
+def lateness_deadline(snapshot_date: str, hours: int) -> F.Column:
+    """Midnight UTC starting the snapshot date, plus ``hours``; independent of the session time zone."""
+    return F.timestamp_seconds(F.unix_date(F.col(snapshot_date)).cast("long") * 86400 + hours * 3600)
+
+
 def file_landing(files: DataFrame) -> DataFrame:
     """Per file: its snapshot date and first landing time."""
     return files.groupBy("source_file").agg(
@@ -159,16 +164,17 @@ def start_accepted_lines_by_snapshot(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         landing = file_landing(load_files())
-        deadline = F.col("snapshot_date").cast("timestamp") + F.expr(f"INTERVAL {lateness_hours} HOURS")
+        deadline = lateness_deadline("snapshot_date", lateness_hours)
         dated = batch.join(landing, "source_file").withColumn("late", F.col("landed_at") > deadline).persist()
         late_files = dated.where("late").select("source_file", "snapshot_date", "landed_at", "lines")
         P.publish_parquet(late_files, P.batch_folder(f"{out_dir}/late_files", batch_id))
-        newest = dated.agg(F.max("landed_at")).first()[0]
+        # A single value: the latest landing time seen so far, in epoch microseconds.
+        newest = dated.agg(F.max(F.unix_micros("landed_at"))).first()[0]
         per_date = dated.groupBy("snapshot_date").agg(
             F.sum(F.when(~F.col("late"), F.col("lines")).otherwise(0)).cast("long").alias("accepted_lines"),
             F.sum(F.when(F.col("late"), F.col("lines")).otherwise(0)).cast("long").alias("late_lines"),
         )
-        closed = F.lit(newest).cast("timestamp") > deadline if newest is not None else F.lit(False)
+        closed = F.lit(newest) > F.unix_micros(deadline) if newest is not None else F.lit(False)
         P.publish_parquet(per_date.withColumn("closed", closed), P.batch_folder(f"{out_dir}/published", batch_id))
         dated.unpersist()
 

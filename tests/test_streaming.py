@@ -102,3 +102,16 @@ def test_late_files_and_upserts(spark, scratch):
 
     want = H.latest_listing_state(H.dated_listings(I.accepted_listings(lines), files))
     assert sorted(SJ.read_current_listings(spark, f"{scratch}/upsert").collect()) == sorted(want.collect())
+
+
+def test_lateness_deadline_ignores_the_session_time_zone(spark):
+    df = spark.createDataFrame([("2025-05-01",)], "d string").select(F.to_date("d").alias("snapshot_date"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        seen = []
+        for tz in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            seen.append(df.select(F.unix_seconds(SJ.lateness_deadline("snapshot_date", 720)).alias("s")).first().s)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert seen == [1_746_057_600 + 720 * 3600] * 3
