@@ -35,6 +35,13 @@ from pyspark.sql import functions as F
 
 from staylens.functions.parsing import non_empty, price_int_or_null
 from staylens.operators.clusters import name_key
+from staylens.operators.joins import materialize
+
+# Columns the models read: computed once, then read as Parquet by every pass.
+MODEL_COLUMNS = (
+    "source_file", "line_no", "snapshot_date", "id", "name", "host_id",
+    "neighborhood", "sub_neighborhood", "room_type", "price",
+)
 
 
 def latest_snapshot_date(dated: DataFrame):
@@ -62,7 +69,7 @@ PRICE_LEVELS: tuple[tuple[str, ...], ...] = (
 
 def predict_listing_price(dated: DataFrame) -> DataFrame:
     """Predicted price of every latest-snapshot line: (source_file, line_no, predicted_price)."""
-    train, scored = split_by_latest(dated)
+    train, scored = split_by_latest(materialize(dated.select(*MODEL_COLUMNS)))
     price = price_int_or_null("price")
     train = train.withColumn("title_key", name_key(F.col("name"))).where(price > 0).withColumn(
         "log_price", F.log(price.cast("double"))
@@ -101,7 +108,7 @@ def title_features(num_features: int = 1 << 18) -> list:
 
 def impute_room_type_from_name(dated: DataFrame) -> DataFrame:
     """Predicted room type of every latest-snapshot line, from its title alone."""
-    train, scored = split_by_latest(dated)
+    train, scored = split_by_latest(materialize(dated.select("source_file", "line_no", "snapshot_date", "name", "room_type")))
     train = train.where(non_empty("room_type")).select("name", "room_type")
     indexer = StringIndexer(inputCol="room_type", outputCol="label").fit(train)
     bayes = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.5)
