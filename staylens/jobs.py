@@ -10,17 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens import schema as S
-from staylens.operators import clusters as C
-from staylens.operators import ingest as I
-from staylens.operators import models as M
-from staylens.operators import quality as D
-from staylens.operators import quantiles as Q
-from staylens.operators import reports as R
-from staylens.operators import sketches as K
-from staylens.operators import snapshots as H
-from staylens.plans import batch as B
-from staylens.plans import results as P
+from staylens import schema
+from staylens.operators import clusters, ingest, models, quality, quantiles, reports, sketches, snapshots
+from staylens.plans import batch, results
 from staylens.sources import tables
 from staylens.sources.storage import new_run_dir
 
@@ -31,7 +23,7 @@ def _lines_to_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _accepted(spark: SparkSession, root: str) -> DataFrame:
-    return I.accepted_listings(tables.listing_lines(spark, root))
+    return ingest.accepted_listings(tables.listing_lines(spark, root))
 
 
 # Parsing and line counts ---------------------------------------------------
@@ -40,24 +32,24 @@ def _accepted(spark: SparkSession, root: str) -> DataFrame:
 def ingest_listings(spark: SparkSession, root: str) -> DataFrame:
     """Parse all listing lines once; store accepted listings and rejects; return the listings."""
     out = new_run_dir(spark, "ingest_listings")
-    result = I.ingest_listings(_lines_to_store(spark, root), out)
-    return I.read_listings(spark, result.path)
+    result = ingest.ingest_listings(_lines_to_store(spark, root), out)
+    return ingest.read_listings(spark, result.path)
 
 
 def malformed_rows(spark: SparkSession, root: str) -> DataFrame:
-    return I.malformed_rows(tables.listing_lines(spark, root))
+    return ingest.malformed_rows(tables.listing_lines(spark, root))
 
 
 def line_field_counts(spark: SparkSession, root: str) -> DataFrame:
-    return I.line_field_counts(tables.listing_lines(spark, root))
+    return ingest.line_field_counts(tables.listing_lines(spark, root))
 
 
 def count_input_lines(spark: SparkSession, root: str) -> DataFrame:
-    return I.count_input_lines(tables.listing_lines(spark, root))
+    return ingest.count_input_lines(tables.listing_lines(spark, root))
 
 
 def ingest_quality_by_file(spark: SparkSession, root: str) -> DataFrame:
-    return I.ingest_quality_by_file(tables.listing_lines(spark, root))
+    return ingest.ingest_quality_by_file(tables.listing_lines(spark, root))
 
 
 # Whole report jobs -----------------------------------------------------------
@@ -65,190 +57,190 @@ def ingest_quality_by_file(spark: SparkSession, root: str) -> DataFrame:
 
 def _report_job(spark: SparkSession, root: str, name: str) -> DataFrame:
     out = new_run_dir(spark, name)
-    report, _ = B.run_report_job(spark, _lines_to_store(spark, root), name, out)
+    report, _ = batch.run_report_job(spark, _lines_to_store(spark, root), name, out)
     return report
 
 
 def average_price_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
     """Mean price per neighborhood, written as the avg_price_by_neighborhood folder."""
-    return _report_job(spark, root, S.AVG_PRICE_BY_NEIGHBORHOOD)
+    return _report_job(spark, root, schema.AVG_PRICE_BY_NEIGHBORHOOD)
 
 
 def average_price_by_room_type(spark: SparkSession, root: str) -> DataFrame:
     """Mean whole-number price per room type, written as the avg_price_by_room_type folder."""
-    return _report_job(spark, root, S.AVG_PRICE_BY_ROOM_TYPE)
+    return _report_job(spark, root, schema.AVG_PRICE_BY_ROOM_TYPE)
 
 
 def count_listings_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
     """Lines per neighborhood, written as the count_listings_by_neighborhood folder."""
-    return _report_job(spark, root, S.COUNT_BY_NEIGHBORHOOD)
+    return _report_job(spark, root, schema.COUNT_BY_NEIGHBORHOOD)
 
 
 def count_listings_by_price_range(spark: SparkSession, root: str) -> DataFrame:
     """Lines per price band, written as the count_listings_by_price_range folder."""
-    return _report_job(spark, root, S.COUNT_BY_PRICE_RANGE)
+    return _report_job(spark, root, schema.COUNT_BY_PRICE_RANGE)
 
 
 def top_hosts_by_total_listings(spark: SparkSession, root: str) -> DataFrame:
     """The ten host names with the most lines, written in rank order as top_hosts_by_listings."""
-    return _report_job(spark, root, S.TOP_HOSTS)
+    return _report_job(spark, root, schema.TOP_HOSTS)
 
 
 def run_all_reports(spark: SparkSession, root: str) -> DataFrame:
     """All catalog reports from one parse of the lines, one folder each."""
-    names = B.catalog_reports(tables.report_catalog(spark, root))
+    names = batch.catalog_reports(tables.report_catalog(spark, root))
     out = new_run_dir(spark, "run_all_reports")
-    return B.run_all_reports(spark, _lines_to_store(spark, root), out, names)
+    return batch.run_all_reports(spark, _lines_to_store(spark, root), out, names)
 
 
 def resume_report_batch(spark: SparkSession, root: str) -> DataFrame:
     """Run the batch, then start it again on the same folder: completed folders are kept."""
-    names = B.catalog_reports(tables.report_catalog(spark, root))
+    names = batch.catalog_reports(tables.report_catalog(spark, root))
     out = new_run_dir(spark, "resume_report_batch")
     lines = _lines_to_store(spark, root)
-    B.resume_report_batch(spark, lines, out, names)
-    return B.resume_report_batch(spark, lines, out, names)
+    batch.resume_report_batch(spark, lines, out, names)
+    return batch.resume_report_batch(spark, lines, out, names)
 
 
 # Reports without folders -------------------------------------------------------
 
 
 def count_listings_by_host(spark: SparkSession, root: str) -> DataFrame:
-    return R.count_listings_by_host(_accepted(spark, root))
+    return reports.count_listings_by_host(_accepted(spark, root))
 
 
 def sort_hosts_by_listings(spark: SparkSession, root: str) -> DataFrame:
-    return R.sort_hosts_by_listings(_accepted(spark, root))
+    return reports.sort_hosts_by_listings(_accepted(spark, root))
 
 
 def label_price_range(spark: SparkSession, root: str) -> DataFrame:
-    return R.label_price_range(_accepted(spark, root))
+    return reports.label_price_range(_accepted(spark, root))
 
 
 def price_token_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return R.price_token_outcomes(_accepted(spark, root))
+    return reports.price_token_outcomes(_accepted(spark, root))
 
 
 def avg_price_by_neighborhood_and_room_type(spark: SparkSession, root: str) -> DataFrame:
-    return R.avg_price_by_neighborhood_and_room_type(_accepted(spark, root))
+    return reports.avg_price_by_neighborhood_and_room_type(_accepted(spark, root))
 
 
 def avg_price_by_sub_neighborhood(spark: SparkSession, root: str) -> DataFrame:
-    return R.avg_price_by_sub_neighborhood(_accepted(spark, root))
+    return reports.avg_price_by_sub_neighborhood(_accepted(spark, root))
 
 
 def count_listings_by_neighborhood_and_price_range(spark: SparkSession, root: str) -> DataFrame:
-    return R.count_listings_by_neighborhood_and_price_range(_accepted(spark, root))
+    return reports.count_listings_by_neighborhood_and_price_range(_accepted(spark, root))
 
 
 def room_type_share_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
-    return R.room_type_share_by_neighborhood(_accepted(spark, root))
+    return reports.room_type_share_by_neighborhood(_accepted(spark, root))
 
 
 def top_hosts_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
-    return R.top_hosts_by_neighborhood(_accepted(spark, root))
+    return reports.top_hosts_by_neighborhood(_accepted(spark, root))
 
 
 def top_hosts_by_host_id(spark: SparkSession, root: str) -> DataFrame:
-    return R.top_hosts_by_host_id(_accepted(spark, root))
+    return reports.top_hosts_by_host_id(_accepted(spark, root))
 
 
 def host_name_collisions(spark: SparkSession, root: str) -> DataFrame:
-    return R.host_name_collisions(_accepted(spark, root))
+    return reports.host_name_collisions(_accepted(spark, root))
 
 
 # Quantiles and outliers ------------------------------------------------------
 
 
 def median_price_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
-    return Q.median_price_by_neighborhood(_accepted(spark, root))
+    return quantiles.median_price_by_neighborhood(_accepted(spark, root))
 
 
 def price_quantiles_by_room_type(spark: SparkSession, root: str) -> DataFrame:
-    return Q.price_quantiles_by_room_type(_accepted(spark, root))
+    return quantiles.price_quantiles_by_room_type(_accepted(spark, root))
 
 
 def approx_median_price_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
-    return Q.approx_median_price_by_neighborhood(_accepted(spark, root))
+    return quantiles.approx_median_price_by_neighborhood(_accepted(spark, root))
 
 
 def approx_price_quantiles_by_room_type(spark: SparkSession, root: str) -> DataFrame:
-    return Q.approx_price_quantiles_by_room_type(_accepted(spark, root))
+    return quantiles.approx_price_quantiles_by_room_type(_accepted(spark, root))
 
 
 def flag_price_outliers(spark: SparkSession, root: str) -> DataFrame:
-    return Q.flag_price_outliers(_accepted(spark, root))
+    return quantiles.flag_price_outliers(_accepted(spark, root))
 
 
 # Sketches and samples ----------------------------------------------------------
 
 
 def approx_distinct_hosts_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
-    return K.approx_distinct_hosts_by_neighborhood(_accepted(spark, root))
+    return sketches.approx_distinct_hosts_by_neighborhood(_accepted(spark, root))
 
 
 def approx_distinct_listings_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return K.approx_distinct_listings_by_snapshot(_dated(spark, root))
+    return sketches.approx_distinct_listings_by_snapshot(_dated(spark, root))
 
 
 def approx_top_hosts(spark: SparkSession, root: str) -> DataFrame:
-    return K.approx_top_hosts(_accepted(spark, root))
+    return sketches.approx_top_hosts(_accepted(spark, root))
 
 
 def sample_listings(spark: SparkSession, root: str) -> DataFrame:
-    return K.sample_listings(_accepted(spark, root))
+    return sketches.sample_listings(_accepted(spark, root))
 
 
 # Snapshot history ----------------------------------------------------------------
 
 
 def _dated(spark: SparkSession, root: str) -> DataFrame:
-    return H.dated_listings(_accepted(spark, root), tables.listing_files(spark, root))
+    return snapshots.dated_listings(_accepted(spark, root), tables.listing_files(spark, root))
 
 
 def latest_listing_state(spark: SparkSession, root: str) -> DataFrame:
     """Merge every snapshot, in date order, into a stored current-listings table."""
     out = new_run_dir(spark, "latest_listing_state")
-    return H.upsert_snapshots(spark, _dated(spark, root), out)
+    return snapshots.upsert_snapshots(spark, _dated(spark, root), out)
 
 
 def listing_change_log(spark: SparkSession, root: str) -> DataFrame:
-    return H.listing_change_log(_dated(spark, root), tables.listing_files(spark, root))
+    return snapshots.listing_change_log(_dated(spark, root), tables.listing_files(spark, root))
 
 
 def listing_turnover_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return H.listing_turnover_by_snapshot(_dated(spark, root), tables.listing_files(spark, root))
+    return snapshots.listing_turnover_by_snapshot(_dated(spark, root), tables.listing_files(spark, root))
 
 
 def host_portfolio_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return H.host_portfolio_by_snapshot(_dated(spark, root))
+    return snapshots.host_portfolio_by_snapshot(_dated(spark, root))
 
 
 def duplicate_listing_ids(spark: SparkSession, root: str) -> DataFrame:
-    return H.duplicate_listing_ids(tables.listing_lines(spark, root))
+    return snapshots.duplicate_listing_ids(tables.listing_lines(spark, root))
 
 
 def reports_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return H.reports_by_snapshot(_dated(spark, root))
+    return snapshots.reports_by_snapshot(_dated(spark, root))
 
 
 # Stored report results ---------------------------------------------------------------
 
 
 def read_report_results(spark: SparkSession, root: str) -> DataFrame:
-    return P.read_report_results(tables.report_lines(spark, root))
+    return results.read_report_results(tables.report_lines(spark, root))
 
 
 def report_availability(spark: SparkSession, root: str) -> DataFrame:
-    return P.report_availability(tables.report_lines(spark, root), tables.report_catalog(spark, root))
+    return results.report_availability(tables.report_lines(spark, root), tables.report_catalog(spark, root))
 
 
 def dashboard_feed(spark: SparkSession, root: str) -> DataFrame:
-    return P.dashboard_feed(tables.report_lines(spark, root), tables.report_catalog(spark, root))
+    return results.dashboard_feed(tables.report_lines(spark, root), tables.report_catalog(spark, root))
 
 
 def report_changes_between_runs(spark: SparkSession, root: str) -> DataFrame:
-    return P.report_changes_between_runs(
+    return results.report_changes_between_runs(
         tables.report_lines(spark, root), tables.report_catalog(spark, root)
     )
 
@@ -256,50 +248,50 @@ def report_changes_between_runs(spark: SparkSession, root: str) -> DataFrame:
 def export_report_json(spark: SparkSession, root: str) -> DataFrame:
     """Export every stored report as JSON records and return the records read back."""
     out = new_run_dir(spark, "export_report_json")
-    P.export_report_json(P.read_report_results(tables.report_lines(spark, root)), out)
-    return P.read_exported_json(spark, out)
+    results.export_report_json(results.read_report_results(tables.report_lines(spark, root)), out)
+    return results.read_exported_json(spark, out)
 
 
 def export_report_csv(spark: SparkSession, root: str) -> DataFrame:
     """Export every stored report as Key,Value CSV files and return the records read back."""
     out = new_run_dir(spark, "export_report_csv")
-    P.export_report_csv(P.read_report_results(tables.report_lines(spark, root)), out)
-    return P.read_exported_csv(spark, out)
+    results.export_report_csv(results.read_report_results(tables.report_lines(spark, root)), out)
+    return results.read_exported_csv(spark, out)
 
 
 # Quality checks, clusters and models ---------------------------------------------
 
 
 def neighborhood_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
-    return D.neighborhood_spelling_variants(_accepted(spark, root))
+    return quality.neighborhood_spelling_variants(_accepted(spark, root))
 
 
 def reconcile_report_totals(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the lines, then check report totals against line counts."""
     lines = _lines_to_store(spark, root)
-    ingest = I.ingest_listings(lines, new_run_dir(spark, "reconcile_report_totals"))
-    return D.reconcile_report_totals(spark, lines, ingest)
+    ingest = ingest.ingest_listings(lines, new_run_dir(spark, "reconcile_report_totals"))
+    return quality.reconcile_report_totals(spark, lines, ingest)
 
 
 def relisted_unit_clusters(spark: SparkSession, root: str) -> DataFrame:
-    return C.relisted_unit_clusters(_accepted(spark, root))
+    return clusters.relisted_unit_clusters(_accepted(spark, root))
 
 
 def listing_location_clusters(spark: SparkSession, root: str) -> DataFrame:
-    return C.listing_location_clusters(_accepted(spark, root))
+    return clusters.listing_location_clusters(_accepted(spark, root))
 
 
 def predict_listing_price(spark: SparkSession, root: str) -> DataFrame:
-    return M.predict_listing_price(_dated(spark, root))
+    return models.predict_listing_price(_dated(spark, root))
 
 
 def impute_room_type_from_name(spark: SparkSession, root: str) -> DataFrame:
-    return M.impute_room_type_from_name(_dated(spark, root))
+    return models.impute_room_type_from_name(_dated(spark, root))
 
 
 def count_listings_by_room_type(spark: SparkSession, root: str) -> DataFrame:
-    return R.count_listings_by_room_type(_accepted(spark, root))
+    return reports.count_listings_by_room_type(_accepted(spark, root))
 
 
 def availability_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
-    return R.availability_by_neighborhood(_accepted(spark, root))
+    return reports.availability_by_neighborhood(_accepted(spark, root))
