@@ -269,8 +269,8 @@ def neighborhood_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_report_totals(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the lines, then check report totals against line counts."""
     lines = _lines_to_store(spark, root)
-    ingest = ingest.ingest_listings(lines, new_run_dir(spark, "reconcile_report_totals"))
-    return quality.reconcile_report_totals(spark, lines, ingest)
+    stored = ingest.ingest_listings(lines, new_run_dir(spark, "reconcile_report_totals"))
+    return quality.reconcile_report_totals(spark, lines, stored)
 
 
 def relisted_unit_clusters(spark: SparkSession, root: str) -> DataFrame:
