@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staylens.schema import FIELD_COUNT, HEADER_PREFIX, LISTING_FIELDS, PRICE_BANDS
+from staylens.schema import FIELD_COUNT, HEADER_PREFIX, PRICE_BANDS
 
 # A whole number: optional sign, then ASCII digits only, nothing around them.
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
@@ -64,12 +64,6 @@ def is_accepted(line: Column | str = "line") -> Column:
     return ~is_header(line) & (field_count(line) == FIELD_COUNT)
 
 
-def listing_field_columns(line: Column | str = "line") -> list[Column]:
-    """The 16 named fields of an accepted line, by position."""
-    fields = split_fields(line)
-    return [F.get(fields, i).alias(name) for i, name in enumerate(LISTING_FIELDS)]
-
-
 def price_int_or_null(price: Column | str = "price") -> Column:
     """Whole-number price: optional sign and ASCII digits within 32 bits, else null."""
     p = _col(price)

@@ -78,16 +78,6 @@ class ReportBatchFailed(RuntimeError):
         self.produced = produced
 
 
-def report_rows(spec: ReportSpec, listings: DataFrame) -> DataFrame:
-    """A report as (report, key, value) rows, the value widened to a double."""
-    rep = spec.compute(listings)
-    return rep.select(
-        F.lit(spec.name).alias("report"),
-        F.col(spec.key).alias("key"),
-        F.col(spec.value).cast("double").alias("value"),
-    )
-
-
 def write_report(spark: SparkSession, spec: ReportSpec, listings: DataFrame, folder: str) -> None:
     """Compute one report and publish its folder; refuses an existing folder."""
     publish_report(

@@ -16,9 +16,6 @@ from pyspark.sql.utils import AnalysisException
 
 from staylens.functions.results import decode_result_key, decode_result_value, is_decodable_result_line
 
-RESULT_COLUMNS = ("run_id", "report_dir", "file_name", "line_no", "key", "value")
-
-
 def read_report_results(report_lines: DataFrame) -> DataFrame:
     """Decoded (key, value) rows of every stored report line; duplicates kept."""
     return report_lines.where(

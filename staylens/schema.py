@@ -58,8 +58,6 @@ REPORTS: tuple[str, ...] = (
 # Number of hosts kept by the top-hosts report.
 TOP_K = 10
 
-LINE_KEY = ("source_file", "line_no")
-
 LISTING_LINES_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType()),

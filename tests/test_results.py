@@ -3,7 +3,6 @@
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from staylens.plans import results as P
 from staylens.sources import storage
