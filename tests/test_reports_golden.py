@@ -176,3 +176,29 @@ def test_count_report_groups_marks_empty_reports(spark, scratch):
     got = {r.report: (r.group_count, r.available) for r in B.count_report_groups(rows, names).collect()}
     assert got == {"avg_price_by_neighborhood": (5, True), "top_hosts_by_listings": (10, True),
                    "count_listings_by_host": (0, False)}
+
+
+def test_per_snapshot_reports_drop_only_failing_reports_of_that_date(spark):
+    from pyspark.sql import functions as F
+
+    from staylens.operators import snapshots as H
+    from tests.fixtures import file_rows
+
+    good = file_rows(EDGE_CASE_FILE, "listings/snapshot=2025-05-01/a.csv")
+    bad_text = replace_line(EDGE_CASE_FILE, "1,Zero price", "1,Zero price,10,Ana,North,n1,40.1,-73.1,Private room,abc,1,0,,,2,365")
+    bad = file_rows(bad_text, "listings/snapshot=2025-06-01/b.csv")
+    lines = spark.createDataFrame(good + bad, "source_file string, line_no bigint, line string")
+    files = spark.createDataFrame(
+        [("listings/snapshot=2025-05-01/a.csv", "2025-05-01"), ("listings/snapshot=2025-06-01/b.csv", "2025-06-01")],
+        "source_file string, d string",
+    ).select("source_file", F.to_date("d").alias("snapshot_date"), F.current_timestamp().alias("landed_at"))
+    dated = H.dated_listings(I.accepted_listings(lines), files)
+    rows = H.reports_by_snapshot(dated).collect()
+    by_date = {}
+    for r in rows:
+        by_date.setdefault(str(r.snapshot_date), set()).add(r.report)
+    assert by_date["2025-05-01"] == {
+        "avg_price_by_neighborhood", "avg_price_by_room_type", "count_listings_by_neighborhood",
+        "count_listings_by_price_range", "top_hosts_by_listings",
+    }
+    assert by_date["2025-06-01"] == {"count_listings_by_neighborhood", "top_hosts_by_listings"}
