@@ -23,6 +23,8 @@ default trigger processes what has landed and stops (``availableNow``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +38,9 @@ from staylens.sources import storage
 
 LATENESS_HOURS = 720
 
+# The landing log, or a function returning it (read again for every batch).
+LandingLog = DataFrame | Callable[[], DataFrame]
+
 REPORT_SCHEMAS = {
     "count_listings_by_neighborhood": "neighborhood string, listing_count bigint",
     "average_price_by_room_type": "room_type string, avg_price double",
@@ -140,7 +145,7 @@ def file_landing(files: DataFrame) -> DataFrame:
 def start_accepted_lines_by_snapshot(
     spark: SparkSession,
     landing_dir: str,
-    files,
+    files: LandingLog,
     out_dir: str,
     lateness_hours: int = LATENESS_HOURS,
     trigger: dict | None = None,
@@ -255,7 +260,7 @@ def read_ingested_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_upsert_current_listings(
     spark: SparkSession,
     landing_dir: str,
-    files,
+    files: LandingLog,
     out_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int = 1,
