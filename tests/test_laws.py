@@ -85,3 +85,21 @@ def test_per_group_top_k_is_limited_before_the_shuffle(spark, root):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in plan
+
+
+def test_ingest_reads_the_lines_once_without_a_shuffle(spark, root, scratch):
+    lines = tables.listing_lines(spark, root)
+    result = I.ingest_listings(lines, f"{scratch}/ingest")
+    assert result.input_lines == result.header_lines + result.accepted_lines + result.rejected_lines
+    # Parsing is one scan and no exchange: every line is handled where it is read.
+    plan = _plan(I.accepted_listings(lines))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+def test_spread_leaves_inputs_with_enough_splits_alone(spark):
+    df = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism + 3).withColumn("k", F.col("id"))
+    assert tables.spread(df, "k") is df
+    small = spark.range(0, 1000, numPartitions=1).withColumn("k", F.col("id"))
+    spread = tables.spread(small, "k")
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
