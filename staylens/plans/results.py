@@ -190,3 +190,27 @@ def read_exported_csv(spark: SparkSession, dest: str) -> DataFrame:
     )
     value = F.when(F.col("Value") != "", F.col("Value").try_cast("double"))
     return df.select("run_id", "report_dir", F.coalesce(F.col("Key"), F.lit("")).alias("key"), value.alias("value"))
+
+
+def export_json_records(report: DataFrame, key: str, value: str, dest: str) -> None:
+    """Write one computed report as JSON records {key, value}; non-finite values become null.
+
+    Unlike stored folders, a computed report keeps its keys intact.
+    """
+    out = report.select(F.col(key).cast("string").alias("key"), _finite_or_null(F.col(value).cast("double")).alias("value"))
+    out.write.mode("errorifexists").option("ignoreNullFields", False).json(dest)
+
+
+def export_csv(report: DataFrame, key: str, value: str, dest: str) -> None:
+    """Write one computed report as a single CSV file with the header Key,Value.
+
+    A report holds one row per key, so one task writing one file is the point,
+    not a bottleneck.
+    """
+    out = report.select(
+        F.col(key).cast("string").alias("Key"), _finite_or_null(F.col(value).cast("double")).alias("Value")
+    ).coalesce(1)
+    writer = out.write.mode("errorifexists")
+    for k, v in CSV_WRITE_OPTIONS.items():
+        writer = writer.option(k, v)
+    writer.csv(dest)

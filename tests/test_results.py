@@ -101,3 +101,21 @@ def test_json_and_csv_exports_round_trip(spark, scratch):
                 records += [json.loads(l) for l in fh if l.strip()]
     assert all(set(r) == {"key", "value"} for r in records)
     assert any(r["value"] is None for r in records)
+
+
+def test_single_report_exports_keep_keys(spark, scratch):
+    from staylens.operators import ingest as I
+    from staylens.operators import reports as R
+    from tests.fixtures import lines_df
+
+    report = R.top_hosts_by_listings(I.accepted_listings(lines_df(spark)))
+    P.export_json_records(report, "host_name", "listing_count", f"{scratch}/json")
+    back = {r.key: r.value for r in spark.read.schema("key string, value double").json(f"{scratch}/json").collect()}
+    assert back["Stay (NYC)"] == 1.0 and back["Ana"] == 3.0 and len(back) == 10
+    P.export_csv(report, "host_name", "listing_count", f"{scratch}/csv")
+    folder = _local(f"{scratch}/csv")
+    parts = [p for p in os.listdir(folder) if p.startswith("part-")]
+    assert len(parts) == 1
+    with open(os.path.join(folder, parts[0]), encoding="utf-8") as fh:
+        text = fh.read().splitlines()
+    assert text[0] == "Key,Value" and "Stay (NYC),1.0" in text and len(text) == 11
