@@ -40,9 +40,16 @@ def join_small(
     on,
     how: str = "inner",
     max_rows: int = BROADCAST_MAX_ROWS,
+    materialize_small: bool = True,
 ) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only if its row count is bounded."""
-    small = materialize(small)
+    """Join ``big`` with ``small``, broadcasting ``small`` only if its row count is bounded.
+
+    ``materialize_small`` writes the small side once before counting it, which
+    pays off when it is computed from a large input; a side derived from a
+    small table (the landing log, a calendar) is cheaper to recompute.
+    """
+    if materialize_small:
+        small = materialize(small)
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
