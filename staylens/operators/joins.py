@@ -9,8 +9,10 @@ compute it twice: once to count it and once to write it.)
 A broadcast join avoids shuffling the large side, but only a side that is
 known to be small may be sent to every executor.  ``join_small`` first
 materializes the small side, counts it, and broadcasts it only when it holds
-at most ``max_rows`` rows; beyond that the join is left to Spark's shuffle
-join, with adaptive execution splitting skewed partitions.
+at most ``max_rows`` rows and its estimated size stays under
+``BROADCAST_MAX_BYTES``; beyond that, or when the session turned broadcasts
+off, the join is left to Spark's shuffle join, with adaptive execution
+splitting skewed partitions.
 """
 
 from __future__ import annotations
@@ -22,8 +24,9 @@ import uuid
 
 from staylens.sources.storage import shared_root
 
-# Default bound for broadcasting a lookup table (rows).
-BROADCAST_MAX_ROWS = 2_000_000
+# Default bounds for broadcasting a lookup table: rows, and estimated bytes.
+BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -34,6 +37,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _may_broadcast(small: DataFrame, max_rows: int) -> bool:
+    """True when the side has at most ``max_rows`` rows and a bounded estimated size.
+
+    A session that turned broadcasts off (autoBroadcastJoinThreshold = -1)
+    never broadcasts.
+    """
+    conf = small.sparkSession._jsparkSession.sessionState().conf()
+    if conf.autoBroadcastJoinThreshold() < 0:
+        return False
+    rows = small.count()
+    row_bytes = int(small._jdf.schema().defaultSize()) + 16
+    return rows <= max_rows and rows * row_bytes <= BROADCAST_MAX_BYTES
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,
@@ -50,6 +67,6 @@ def join_small(
     """
     if materialize_small:
         small = materialize(small)
-    if small.count() <= max_rows:
+    if _may_broadcast(small, max_rows):
         small = F.broadcast(small)
     return big.join(small, on, how)

@@ -31,3 +31,16 @@ def test_join_small_gives_the_same_rows_with_and_without_broadcast(spark):
     assert "Broadcast" in broadcast._jdf.queryExecution().executedPlan().toString()
     assert sorted(broadcast.collect()) == sorted(shuffled.collect())
     assert broadcast.count() == 250
+
+
+def test_join_small_respects_broadcasts_turned_off(spark):
+    big = spark.createDataFrame([(i % 10, i) for i in range(100)], "k int, v int")
+    small = spark.createDataFrame([(k, f"name{k}") for k in range(10)], "k int, name string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = join_small(big, small, "k", materialize_small=False)
+        assert "BroadcastExchange" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 100
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
