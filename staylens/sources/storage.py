@@ -71,22 +71,23 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for job outputs and checkpoints.
+    """The shared folder for job outputs and materialized intermediates.
 
-    Read from ``spark.checkpoint.dir``.  A local session without it gets a new
-    scratch folder (and the setting); a cluster session without it is an error,
-    since a machine-local folder is not visible to executors.
+    Read from the session setting ``spark.checkpoint.dir``, else from the
+    checkpoint folder the application registered on its SparkContext.  A local
+    session with neither gets a new scratch folder, registered as its
+    checkpoint folder; a cluster session with neither is an error, since a
+    machine-local folder is not visible to executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
-        spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="staylens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-        return root
+    registered = spark.sparkContext.getCheckpointDir()
+    if registered:
+        return registered.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="staylens-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
 
 
