@@ -44,3 +44,36 @@ def test_whole_number_rule_matches_plain_python(spark, tokens):
         return v if -2**31 <= v < 2**31 else None
 
     assert got == [rule(t) for t in tokens]
+
+
+# White space as the dashboard's trim sees it.
+JS_SPACE = "\t\n\x0b\f\r \xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000\ufeff"
+RESULT_TOKENS = ["(", ")", ",", "a", "K", "1", "2", ".", "e", "E", "+", "-", "Infinity", "NaN", " ", "\t", "\xa0", "\u3000", "\ufeff", "\u2028", "x"]
+
+
+def python_decode(line: str):
+    """The dashboard's reading of a result line, stated with Python's own tools."""
+    import re
+
+    if not line.strip(JS_SPACE) or "," not in line:
+        return None
+    pieces = line.replace("(", "").replace(")", "").split(",")
+    key = pieces[0].strip(JS_SPACE)
+    rest = pieces[1].lstrip(JS_SPACE)
+    m = re.match(r"[+-]?(?:Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)", rest)
+    value = float(m.group(0).replace("Infinity", "inf")) if m else None
+    return key, value
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(st.sampled_from(RESULT_TOKENS), max_size=12).map("".join), min_size=1, max_size=40))
+def test_result_decoding_matches_plain_python(spark, lines):
+    from staylens.functions import results as D
+
+    df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "i int, line string")
+    rows = df.where(D.is_decodable_result_line("line")).select(
+        "i", D.decode_result_key("line").alias("k"), D.decode_result_value("line").alias("v")
+    ).collect()
+    got = {r.i: (r.k, r.v) for r in rows}
+    want = {i: python_decode(l) for i, l in enumerate(lines) if python_decode(l) is not None}
+    assert got == want
