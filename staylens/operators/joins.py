@@ -17,12 +17,12 @@ splitting skewed partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 import uuid
 
-from staylens.sources.storage import shared_root
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staylens.sources.storage import remove_folder, shared_root
 
 # Default bounds for broadcasting a lookup table: rows, and estimated bytes.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -31,10 +31,28 @@ BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once into the shared folder and read it back, cutting its lineage."""
-    spark = df.sparkSession
-    path = f"{shared_root(spark)}/staylens/_materialized/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return Intermediates(df.sparkSession).put(df)
+
+
+class Intermediates:
+    """Tables that a job writes on its way and can drop as soon as nothing reads them any more."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: dict[int, str] = {}
+
+    def put(self, df: DataFrame) -> DataFrame:
+        """Compute a DataFrame once into the shared folder and read it back, cutting its lineage."""
+        path = f"{shared_root(self._spark)}/staylens/_materialized/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        stored = self._spark.read.schema(df.schema).parquet(path)
+        self._paths[id(stored)] = path
+        return stored
+
+    def drop(self, stored: DataFrame) -> None:
+        """Delete a table that ``put`` returned; other tables are left alone."""
+        if path := self._paths.pop(id(stored), None):
+            remove_folder(self._spark, path)
 
 
 def _may_broadcast(small: DataFrame, max_rows: int) -> bool:

@@ -62,6 +62,12 @@ def read_text_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote in this run."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder; empty when it does not exist."""
     p, fs = _hadoop_path(spark, path)
