@@ -8,7 +8,7 @@ together.  A pair's likeness is then estimated by maximum likelihood from how
 many registers are larger, equal and smaller, and what remains is decided on the full sets.
 
 Documents with equal sets form one class, and only classes are compared.  In a
-bucket of many classes each one is held against the bucket's smallest first.
+bucket of many classes each one is held against the most central first.
 Only classes that this leaves apart are then held against the rest of their
 bucket, so a large group costs about as many comparisons as it has members
 and no link between groups is lost.
@@ -167,23 +167,29 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
         F.first("n").alias("n"), F.first("registers").alias("registers"), F.first("bands").alias("bands"),
     ).select("class_id", "one.doc_id", "n", "registers", "bands"))
 
-    # Buckets with more than one class, each class against the bucket's smallest.
+    # Buckets with more than one class, each class against the bucket's centre: the class that shares the most
+    # buckets with the most others.  Edited copies of a text differ from each other more than from the text.
     members = classes.select("class_id", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("class_id").alias("least"), F.count("*").alias("held")).where("held > 1")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("held")).where("held > 1")
     members = store.put(members.join(buckets, "bucket"))
-    first = members.where("class_id != least").select(F.col("least").alias("left"), F.col("class_id").alias("right")).distinct()
+    reach = members.groupBy("class_id").agg(F.sum("held").alias("reach"))
+    members = members.join(reach, "class_id")
+    centres = members.groupBy("bucket").agg(F.max(F.struct("reach", "class_id"))["class_id"].alias("centre"))
+    members = store.put(members.drop("reach").join(centres, "bucket"))
+    first = members.where("class_id != centre").select(
+        F.least("centre", "class_id").alias("left"), F.greatest("centre", "class_id").alias("right")).distinct()
     links = _confirm(classes, docs, store.put(first), shingle_words, min_percent, store)
     groups = store.put(connected_components(links))
 
     # Classes outside the largest group of their bucket, against the others there that they haven't met.
     placed = members.where("held > 2").join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
-        "bucket", "class_id", "least", F.coalesce("component", "class_id").alias("component"))
+        "bucket", "class_id", "centre", F.coalesce("component", "class_id").alias("component"))
     sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("here"))
     main = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("here", "component")).alias("main"), F.count("*").alias("groups"))
     placed = store.put(placed.join(main.where("groups > 1"), "bucket"))
     apart = placed.where("component != main").select("bucket", F.col("class_id").alias("x"), F.col("component").alias("cx"))
-    others = placed.select("bucket", F.col("class_id").alias("y"), F.col("component").alias("cy"), "main", "least")
-    met = (F.col("x") == F.col("least")) | (F.col("y") == F.col("least"))
+    others = placed.select("bucket", F.col("class_id").alias("y"), F.col("component").alias("cy"), "main", "centre")
+    met = (F.col("x") == F.col("centre")) | (F.col("y") == F.col("centre"))
     once = (F.col("cy") == F.col("main")) | (F.col("x") < F.col("y"))
     rest = apart.join(others, "bucket").where((F.col("cx") != F.col("cy")) & once & ~met)
     rest = store.put(rest.select(F.least("x", "y").alias("left"), F.greatest("x", "y").alias("right")).distinct())
