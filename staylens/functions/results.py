@@ -73,9 +73,9 @@ def tuple_key_exact(line: Column | str = "line") -> Column:
     The value never holds a comma, so the key is everything between the
     opening parenthesis and the last comma.
     """
-    return F.regexp_extract(_col(line), r"^\((.*),[^,]*\)\z", 1)
+    return F.regexp_extract(_col(line), r"(?s)^\((.*),[^,]*\)\z", 1)
 
 
 def tuple_value_exact(line: Column | str = "line") -> Column:
     """Value of a ``(key,value)`` line written by this library."""
-    return F.regexp_extract(_col(line), r",([^,]*)\)\z", 1).try_cast("double")
+    return F.regexp_extract(_col(line), r"(?s),([^,]*)\)\z", 1).try_cast("double")

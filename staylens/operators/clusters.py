@@ -26,11 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.parsing import non_empty, price_double_or_null
+from staylens.operators.components import connected_components
 from staylens.operators.joins import materialize
 
 CELL = 0.001
 COORD_TYPE = "decimal(38,12)"
-MAX_ROUNDS = 100
 
 
 def name_key(name) -> F.Column:
@@ -139,35 +139,12 @@ def unit_links(points: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every node of an undirected edge list with the smallest node of its component."""
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = materialize(both)
-    labels = materialize(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node"))
-    for _ in range(max_rounds):
-        msgs = both.join(labels.withColumnRenamed("node", "b"), "b").select(
-            F.col("a").alias("node"), F.col("label").alias("candidate")
-        )
-        best = msgs.groupBy("node").agg(F.min("candidate").alias("candidate"))
-        new = labels.join(best, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("candidate"), F.col("label"))).alias("label")
-        )
-        new = materialize(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-
-
 def relisted_unit_clusters(listings: DataFrame) -> DataFrame:
     """Listing ids that are re-posts of one unit, with the cluster's smallest id and size."""
-    labels = connected_components(unit_links(unit_points(listings)))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("listing_id"), F.col("label").alias("cluster_id"), "cluster_size"
+    labels = connected_components(unit_links(unit_points(listings)), "a", "b")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("listing_id"), F.col("component").alias("cluster_id"), "cluster_size"
     )
 
 

@@ -12,6 +12,7 @@ All functions take a DataFrame of raw lines with the columns
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -100,6 +101,28 @@ def ingest_quality_by_file(lines: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class LineCounts:
+    """How many lines a job read, by what they are."""
+
+    input_lines: int
+    header_lines: int
+    accepted_lines: int
+    rejected_lines: int
+
+
+def count_while_reading(lines: DataFrame) -> tuple[DataFrame, Callable[[], LineCounts]]:
+    """The same lines, and a function that returns their counts once a job has read them."""
+    obs = Observation("line_counts")
+    header, full = is_header("line"), field_count("line") == FIELD_COUNT
+    count = lambda cond: F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0))
+    observed = lines.observe(
+        obs, F.count(F.lit(1)).alias("input_lines"), count(header).alias("header_lines"),
+        count(~header & full).alias("accepted_lines"), count(~header & ~full).alias("rejected_lines"),
+    )
+    return observed, lambda: LineCounts(**{k: int(v) for k, v in obs.get.items()})
+
+
 @dataclass(frozen=True)
 class IngestResult:
     """Where an ingest run stored its tables, and its line counts."""

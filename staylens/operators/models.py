@@ -88,11 +88,11 @@ def predict_listing_price(dated: DataFrame) -> DataFrame:
         guesses.append(F.col(col))
     # A single value: the mean log price of all training lines.
     overall = train.agg(F.avg("log_price")).first()[0]
+    if overall is None and not scored.isEmpty():
+        raise ValueError("no earlier snapshot holds a line with a price, so there is nothing to predict from")
     guesses.append(F.lit(overall).cast("double"))
     prediction = F.exp(F.coalesce(*guesses))
-    return out.select("source_file", "line_no", prediction.alias("predicted_price")).where(
-        F.col("predicted_price") > 0
-    )
+    return out.select("source_file", "line_no", prediction.alias("predicted_price"))
 
 
 def title_features(num_features: int = 1 << 18) -> list:

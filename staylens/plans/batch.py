@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from staylens import schema as S
 from staylens.operators import reports as R
-from staylens.operators.ingest import IngestResult, ingest_listings, read_listings
+from staylens.operators.ingest import LineCounts, accepted_listings, count_while_reading, ingest_listings, read_listings
 from staylens.sources import storage
 from staylens.sources.report_folders import ReportFolderExists, publish_report, read_tuple_text
 
@@ -114,15 +114,12 @@ def read_report_rows(spark: SparkSession, name: str, folder: str) -> DataFrame:
     return read_tuple_text(spark, folder).select(F.lit(name).alias("report"), "key", "value")
 
 
-def catalog_reports(catalog: DataFrame, limit: int = 1000) -> list[str]:
+def catalog_reports(catalog: DataFrame) -> list[str]:
     """The report folder names of the catalog, in display order.
 
-    The catalog is a small configuration table; it is read whole, and a
-    catalog beyond ``limit`` rows is refused rather than pulled to the driver.
+    The catalog is a configuration table with one row per report job, read whole.
     """
-    rows = catalog.select("report_dir", "position").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"report catalog holds more than {limit} rows")
+    rows = catalog.select("report_dir", "position").collect()
     return [r.report_dir for r in sorted(rows, key=lambda r: (r.position, r.report_dir))]
 
 
@@ -219,16 +216,17 @@ def resume_report_batch(
     return result
 
 
-def run_report_job(spark: SparkSession, lines: DataFrame, name: str, out_dir: str) -> tuple[DataFrame, IngestResult]:
-    """One whole report job: parse the lines, store listings and rejects, write the report.
+def run_report_job(spark: SparkSession, lines: DataFrame, name: str, out_dir: str) -> tuple[DataFrame, LineCounts]:
+    """One whole report job: parse the lines, aggregate them and write the report folder.
 
-    Returns the report read back from its folder and the ingest counts.
+    Nothing else is written, so several jobs can share ``out_dir`` and a job that
+    failed can be run again.  Returns the report read back from its folder and the
+    line counts, taken from the same scan.
     """
     spec = REPORT_SPECS[name]
     folder = f"{out_dir}/{name}"
     if storage.exists(spark, folder):
         raise ReportFolderExists(f"report folder already exists: {folder}")
-    ingest_dir = f"{out_dir}/_listings"
-    counts = ingest_listings(lines, ingest_dir)
-    write_report(spark, spec, read_listings(spark, ingest_dir), folder)
-    return read_report(spark, spec, folder), counts
+    observed, counts = count_while_reading(lines)
+    write_report(spark, spec, accepted_listings(observed), folder)
+    return read_report(spark, spec, folder), counts()

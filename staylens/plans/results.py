@@ -46,16 +46,14 @@ def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def catalog_pairs(results: DataFrame, catalog: DataFrame, limit: int = 1000) -> DataFrame:
+def catalog_pairs(results: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every (run, catalog report) pair: runs from the results, reports from the catalog.
 
     The catalog is a small configuration table; its names become a literal
     array, so each run row simply expands to one row per report and no
     cross join is planned.
     """
-    rows = catalog.select("report_dir").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"report catalog holds more than {limit} rows")
+    rows = catalog.select("report_dir").collect()
     names = F.array(*[F.lit(r.report_dir) for r in rows]) if rows else F.array().cast("array<string>")
     runs = results.select("run_id").distinct()
     return runs.select("run_id", F.explode(names).alias("report_dir"))
@@ -151,7 +149,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
+    "emptyValue": "",
     "lineSep": "\n",
 }
 

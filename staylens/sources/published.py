@@ -25,8 +25,13 @@ def publish_once(spark: SparkSession, folder: str, write: Callable[[str], None])
         return False
     parent, _, name = folder.rstrip("/").rpartition("/")
     attempt = f"{parent}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
-    write(attempt)
+    try:
+        write(attempt)
+    except Exception:
+        storage.remove_folder(spark, attempt)
+        raise
     if storage.exists(spark, folder):
+        storage.remove_folder(spark, attempt)
         return False
     storage.rename(spark, attempt, folder)
     return True

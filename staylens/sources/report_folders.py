@@ -74,7 +74,7 @@ def read_tuple_text(spark: SparkSession, folder: str) -> DataFrame:
     files are read.  A missing folder reads as no rows.
     """
     try:
-        lines = spark.read.option("pathGlobFilter", "part-*").text(folder)
+        lines = spark.read.option("pathGlobFilter", "part-*").option("lineSep", "\n").text(folder)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], "key string, value double")

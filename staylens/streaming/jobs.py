@@ -218,10 +218,10 @@ def start_ingest_listing_files(
 ) -> StreamingQuery:
     """Parse landed files and append accepted lines and rejects, each batch exactly once.
 
-    Files already ingested by an earlier batch are skipped by name, so a
-    delivery that reaches the landing folder under another name is ignored
-    too.  Each batch publishes the full list of ingested file names, so the
-    next batch reads one small folder, whatever the number of batches.
+    A line that an earlier batch stored is skipped, so a repeated delivery
+    under any name brings nothing new, while a file that lands in several parts
+    keeps them all.  Each batch publishes the full list of ingested file names;
+    stored lines are only read when a batch brings one of these files again.
     """
     stream = listing_file_stream(spark, landing_dir, max_files_per_trigger)
     files_root = f"{out_dir}/files"
@@ -232,7 +232,12 @@ def start_ingest_listing_files(
         seen = None
         if earlier:
             seen = spark.read.schema("source_file string").parquet(P.batch_folder(files_root, earlier[-1]))
-            lines = lines.join(seen, "source_file", "left_anti")
+            again = lines.join(seen, "source_file", "left_semi").select("source_file").distinct()
+            if not again.isEmpty():
+                folders = [P.batch_folder(f"{out_dir}/{t}", i) for t in ("listings", "rejects") for i in earlier]
+                stored = spark.read.schema("source_file string, line_no bigint").parquet(*folders)
+                stored = stored.join(again, "source_file", "left_semi")
+                lines = lines.join(stored, ["source_file", "line_no"], "left_anti")
         lines = lines.persist()
         P.publish_parquet(I.accepted_listings(lines), P.batch_folder(f"{out_dir}/listings", batch_id))
         P.publish_parquet(I.malformed_rows(lines), P.batch_folder(f"{out_dir}/rejects", batch_id))

@@ -8,6 +8,7 @@ from staylens.operators import reports as R
 from staylens.plans import batch as B
 from staylens.sources import storage
 from staylens.sources.report_folders import ReportFolderExists
+from staylens.sources.storage import list_names
 from tests.fixtures import EDGE_CASE_FILE, lines_df, replace_line
 
 
@@ -117,11 +118,28 @@ def test_report_job_writes_folder_and_refuses_overwrite(spark, scratch):
     assert as_dict(report, "neighborhood", "listing_count") == {"North": 3, "South": 3, "East": 3, "West": 4, "north": 1}
     text = sorted(r.value for r in spark.read.text(f"{scratch}/count_listings_by_neighborhood").collect())
     assert text == ["(East,3)", "(North,3)", "(South,3)", "(West,4)", "(north,1)"]
-    assert I.read_rejects(spark, f"{scratch}/_listings").count() == 5
+    assert {n for n in list_names(spark, scratch) if not n.startswith("_attempts")} == {"count_listings_by_neighborhood"}
     with pytest.raises(ReportFolderExists):
         B.run_report_job(spark, lines, "count_listings_by_neighborhood", scratch)
 
 
+def test_failed_report_job_writes_nothing_and_can_run_again(spark, scratch):
+    bad = replace_line(EDGE_CASE_FILE, "1,Zero price", "1,Zero price,10,Ana,North,n1,40.1,-73.1,Private room,abc,1,0,,,2,365")
+    with pytest.raises(Exception, match="price|abc|cast|CAST"):
+        B.run_report_job(spark, lines_df(spark, bad), "avg_price_by_neighborhood", scratch)
+    assert {n for n in list_names(spark, scratch) if not n.startswith("_attempts")} == set()
+    for name in ("avg_price_by_neighborhood", "avg_price_by_room_type", "count_listings_by_price_range"):
+        B.run_report_job(spark, lines_df(spark), name, scratch)
+
+
+def test_keys_with_unusual_line_ends_come_back_exactly(spark, scratch):
+    keys = ["a\u0085b", "c\u2028d", "e\rf"]
+    text = "\n".join(f"{i},t,{i},{k},N,s,1,1,Villa,5,1,0,,,1,9" for i, k in enumerate(keys))
+    rows = spark.createDataFrame([("f", i, x) for i, x in enumerate(text.split("\n"), 1)], "source_file string, line_no long, line string")
+    report, _ = B.run_report_job(spark, rows, "top_hosts_by_listings", scratch)
+    assert {r.host_name for r in report.collect()} == set(keys)
+
+
 def test_top_hosts_folder_is_in_rank_order(spark, scratch):
     B.run_report_job(spark, lines_df(spark), "top_hosts_by_listings", scratch)
     text = [r.value for r in spark.read.text(f"{scratch}/top_hosts_by_listings").collect()]
