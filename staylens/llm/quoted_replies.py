@@ -68,20 +68,18 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     parents = found.select("message_id", F.coalesce(earlier("exact_id"), earlier("first_id")).alias("parent_id"))
     parents = store.put(rows.select("message_id").join(parents.where("parent_id is not null"), "message_id", "left"))
 
-    # Every message looks twice as far up in each round; parents are earlier, so there are no circles.
-    up = parents.select("message_id", F.coalesce("parent_id", "message_id").alias("top"), F.when(F.col("parent_id").isNull(), 0).otherwise(1).alias("depth"))
-    up = store.put(up)
-    while True:
-        above = up.where("depth > 0").select(F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
-        if above.isEmpty():
-            break
-        further = store.put(up.join(above, "top", "left").select(
-            "message_id", F.coalesce("higher", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("higher").isNotNull().alias("moved")))
-        moved = not further.where("moved").isEmpty()
-        store.drop(up)
-        up = further
-        if not moved:
-            break
+    # Every reply looks twice as far up in each round and rests once it has found a first message.
+    # Parents are earlier, so there are no circles.
+    settled = parents.where("parent_id is null").select("message_id", F.col("message_id").alias("top"), F.lit(0).alias("depth"))
+    active = ways = parents.where("parent_id is not null").select("message_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth"))
+    while not active.isEmpty():
+        above = ways.select(F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
+        looked = store.put(active.join(above, "top", "left"))
+        here = looked.where("higher is null").select("message_id", "top", "depth")
+        active = looked.where("higher is not null").select(
+            "message_id", F.col("higher").alias("top"), (F.col("depth") + F.col("more")).alias("depth"))
+        settled = settled.union(here)
+        ways = settled.where("depth > 0").union(active)
+    up = settled
     return rows.select("message_id", "text").join(parents, "message_id").join(up.select("message_id", "top", "depth"), "message_id").select(
         "message_id", F.col("top").alias("conversation_id"), "parent_id", F.col("depth").cast("long"), "text")
