@@ -9,9 +9,10 @@ many registers are larger, equal and smaller, and what remains is decided on the
 
 Documents with equal sets form one class, and only classes are compared.  In a
 bucket of many classes each one is held against the most central first.
-Only classes that this leaves apart are then held against the rest of their
-bucket, so a large group costs about as many comparisons as it has members
-and no link between groups is lost.
+Where this leaves several groups, two classes can only be linked if they share
+a shingle that most of the others lack, or if both are short enough; only such
+pairs are compared.  A large group of edited copies thus costs about as many
+comparisons as it has members, and no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.shingles import shingle_set
@@ -38,6 +40,8 @@ REGISTERS = BANDS * BAND_SIZE
 BASE, TOP = 1.02, 65_000
 # A pair is dropped before full comparison when its estimate is this many standard errors too low.
 SAFE_ERRORS = 5
+# So many classes show what a large group of similar texts has in common.  Results don't depend on it.
+CORE_SETS = 100
 
 _FACTORS = np.random.default_rng(3).integers(0, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -114,14 +118,16 @@ def _likely(percent: int):
     return run
 
 
-def _confirm(classes: DataFrame, docs: DataFrame, pairs: DataFrame, size: int, percent: int, store: Intermediates) -> DataFrame:
-    """The pairs of classes (left, right) whose full sets are alike enough."""
+def _likely_pairs(classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs of classes (left, right) whose sketches don't rule out a link."""
     side = lambda name: classes.select(
         F.col("class_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("registers").alias(f"r_{name}"))
-    likely = store.put(pairs.join(side("left"), "left").join(side("right"), "right").mapInArrow(
-        _likely(percent), "left binary, right binary"))
-    needed = likely.select(F.explode(F.array("left", "right")).alias("class_id")).distinct()
-    # One document stands for each class; its set is computed again from its text.
+    return pairs.join(side("left"), "left").join(side("right"), "right").mapInArrow(
+        _likely(percent), "left binary, right binary")
+
+
+def _full_sets(classes: DataFrame, docs: DataFrame, needed: DataFrame, size: int) -> DataFrame:
+    """class_id and shingles of the needed classes, computed again from the text of one document of each."""
     members = classes.join(needed, "class_id", "left_semi").select("doc_id", "class_id")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,16 +140,81 @@ def _confirm(classes: DataFrame, docs: DataFrame, pairs: DataFrame, size: int, p
             }).filter(pa.array(same, pa.bool_()))
 
     texts = docs.join(members, docs["doc_id"].eqNullSafe(members["doc_id"])).select("class_id", "text")
-    full = store.put(texts.mapInArrow(sets, "class_id binary, shingles array<long>"))
+    return texts.mapInArrow(sets, "class_id binary, shingles array<long>")
+
+
+def _linked(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are alike enough."""
     # Rows that repeat an id may bring a class twice; its links are the same.
-    both = likely.join(full.select(F.col("class_id").alias("left"), F.col("shingles").alias("a")), "left").join(
+    both = pairs.join(full.select(F.col("class_id").alias("left"), F.col("shingles").alias("a")), "left").join(
         full.select(F.col("class_id").alias("right"), F.col("shingles").alias("b")), "right")
     common = F.size(F.array_intersect("a", "b"))
-    links = both.where(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("left", "right")
-    links = store.put(links.distinct())
-    store.drop(likely)
-    store.drop(full)
-    return links
+    return both.where(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("left", "right").distinct()
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("left", "right")).alias("class_id")).distinct()
+
+
+def _homes(members: DataFrame) -> DataFrame:
+    """class_id and home: the most central class within two buckets' reach, which nearly all of a large group share."""
+    best = members.groupBy("class_id").agg(F.max(F.struct("reach", "centre")).alias("best"))
+    seen = members.select("bucket", "class_id").join(best, "class_id")
+    seen = seen.select("bucket", "class_id").join(seen.groupBy("bucket").agg(F.max("best").alias("best")), "bucket")
+    return seen.groupBy("class_id").agg(F.max("best")["centre"].alias("home"))
+
+
+def _core(home: tuple, sets: pd.DataFrame) -> pd.DataFrame:
+    """The shingles that most of the given sets hold, and the others that several of them hold."""
+    values, counts = np.unique(np.concatenate(sets["shingles"].to_numpy()), return_counts=True)
+    most = 2 * counts > len(sets)
+    return pd.DataFrame({"home": [home[0]], "core": [values[most]], "common": [values[~most & (counts > 1)]]})
+
+
+def _unsettled(placed: DataFrame, homes: DataFrame, full: DataFrame, percent: int, store: Intermediates) -> DataFrame:
+    """The pairs (left, right) of classes in different groups that may still be linked.
+
+    Let two sets have nothing in common outside some third set, the core of their home, and let neither
+    share more than m shingles with it.  Their intersection is then no larger than m, which settles nearly
+    all pairs by size alone.  All other pairs share a shingle outside the core, and one of the first
+    few such shingles of each, in one order for all sets of a home.  This holds for any core and order; those
+    found from ``CORE_SETS`` classes of each home leave few pairs.  Classes with different homes meet in their buckets.
+    """
+    own = placed.select("class_id", "component").distinct().join(homes, "class_id")
+    sets = full.dropDuplicates(["class_id"])
+    turn = F.row_number().over(Window.partitionBy("home").orderBy("class_id"))
+    some = homes.withColumn("turn", turn).where(F.col("turn") <= CORE_SETS).select("home", "class_id")
+    cores = store.put(some.join(sets, "class_id").select("home", "shingles").groupBy("home").applyInPandas(
+        _core, "home binary, core array<long>, common array<long>"))
+    added = F.array_except("shingles", "core")
+    own = own.join(cores, "home").join(sets, "class_id").select(
+        "class_id", "component", "home", "common", F.size("shingles").alias("n"), added.alias("added"))
+    rare_first = F.concat(F.array_except("added", "common"), F.array_intersect("added", "common"))
+    own = store.put(own.select(
+        "class_id", "component", "home", "n", (F.col("n") - F.size("added")).alias("shared"),
+        F.slice(rare_first, 1, F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1).alias("added")))
+
+    def pairs(one: DataFrame, two: DataFrame, on: list[str], more=F.lit(True)) -> DataFrame:
+        both = one.alias("x").join(two.alias("y"), on).where((F.col("x.component") != F.col("y.component")) & more)
+        return both.select(F.least("x.class_id", "y.class_id").alias("left"), F.greatest("x.class_id", "y.class_id").alias("right"))
+
+    by_added = own.select("class_id", "component", "home", F.explode("added").alias("shingle"))
+    by_added = pairs(by_added, by_added, ["home", "shingle"], F.col("x.class_id") < F.col("y.class_id"))
+
+    # The largest partner that what a class shares with its home allows; sizes meet in steps of 2 %.
+    step = lambda size: F.floor(F.log(size) / np.log(1.02))
+    sized = own.withColumn("most", F.floor(F.col("shared") * (100 + percent) / percent) - F.col("n")).where(
+        100 * F.col("most") >= percent * F.col("n")).drop("added")
+    held = own.groupBy("home", "component").agg(F.count("*").alias("held"))
+    main = held.groupBy("home").agg(F.max(F.struct("held", "component"))["component"].alias("main"))
+    apart = sized.join(main, "home").where("component != main").withColumn(
+        "step", F.explode(F.sequence(step(F.col("n") * percent / 100) - 1, step(F.col("most")))))
+    by_size = pairs(apart, sized.withColumn("step", step(F.col("n"))), ["home", "step"],
+                    (F.col("y.n") <= F.col("x.most")) & (F.col("x.n") <= F.col("y.most")))
+
+    away = placed.join(homes, "class_id").select("bucket", "class_id", "component", "home")
+    by_bucket = pairs(away, away, ["bucket"], (F.col("x.home") != F.col("y.home")) & (F.col("x.class_id") < F.col("y.class_id")))
+    return by_added.union(by_size).union(by_bucket).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -174,29 +245,31 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     members = store.put(members.join(buckets, "bucket"))
     reach = members.groupBy("class_id").agg(F.sum("held").alias("reach"))
     members = members.join(reach, "class_id")
-    centres = members.groupBy("bucket").agg(F.max(F.struct("reach", "class_id"))["class_id"].alias("centre"))
+    centres = members.groupBy("bucket").agg(F.max(F.struct("reach", "class_id")).alias("c")).select(
+        "bucket", "c.reach", F.col("c.class_id").alias("centre"))
     members = store.put(members.drop("reach").join(centres, "bucket"))
     first = members.where("class_id != centre").select(
         F.least("centre", "class_id").alias("left"), F.greatest("centre", "class_id").alias("right")).distinct()
-    links = _confirm(classes, docs, store.put(first), shingle_words, min_percent, store)
+    likely = store.put(_likely_pairs(classes, first, min_percent))
+    full = store.put(_full_sets(classes, docs, _ends(likely), shingle_words))
+    links = store.put(_linked(likely, full, min_percent))
+    store.drop(full)
     groups = store.put(connected_components(links))
 
-    # Classes outside the largest group of their bucket, against the others there that they haven't met.
-    placed = members.where("held > 2").join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
-        "bucket", "class_id", "centre", F.coalesce("component", "class_id").alias("component"))
-    sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("here"))
-    main = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("here", "component")).alias("main"), F.count("*").alias("groups"))
-    placed = store.put(placed.join(main.where("groups > 1"), "bucket"))
-    apart = placed.where("component != main").select("bucket", F.col("class_id").alias("x"), F.col("component").alias("cx"))
-    others = placed.select("bucket", F.col("class_id").alias("y"), F.col("component").alias("cy"), "main", "centre")
-    met = (F.col("x") == F.col("centre")) | (F.col("y") == F.col("centre"))
-    once = (F.col("cy") == F.col("main")) | (F.col("x") < F.col("y"))
-    rest = apart.join(others, "bucket").where((F.col("cx") != F.col("cy")) & once & ~met)
-    rest = store.put(rest.select(F.least("x", "y").alias("left"), F.greatest("x", "y").alias("right")).distinct())
-    if not rest.isEmpty():
-        more = _confirm(classes, docs, rest, shingle_words, min_percent, store)
-        if not more.isEmpty():
-            groups = store.put(connected_components(links.union(more)))
+    # Buckets whose classes are still in several groups.
+    members = members.where("held > 2")
+    placed = members.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
+        "bucket", "class_id", F.coalesce("component", "class_id").alias("component"))
+    several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    placed = store.put(placed.join(several, "bucket", "left_semi"))
+    homes = store.put(_homes(members.join(several, "bucket", "left_semi")))
+    needed = homes.select(F.explode(F.array("class_id", "home")).alias("class_id")).distinct()
+    full = store.put(_full_sets(classes, docs, needed, shingle_words))
+    rest = store.put(_likely_pairs(classes, _unsettled(placed, homes, full, min_percent, store), min_percent))
+    more = store.put(_linked(rest, full, min_percent))
+    store.drop(full)
+    if not more.isEmpty():
+        groups = store.put(connected_components(links.union(more)))
 
     found = rows.select("doc_id", "n", "class_id").join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
     found = found.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class_id").alias("group"))
