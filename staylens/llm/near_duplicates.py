@@ -254,12 +254,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     full = store.put(_full_sets(classes, docs, _ends(likely), shingle_words))
     links = store.put(_linked(likely, full, min_percent))
     store.drop(full)
-    groups = store.put(connected_components(links))
+    groups = connected_components(links).withColumnRenamed("node", "class_id")
+    groups = store.put(classes.select("class_id").join(groups, "class_id", "left").select(
+        "class_id", F.coalesce("component", "class_id").alias("component")))
 
     # Buckets whose classes are still in several groups.
     members = members.where("held > 2")
-    placed = members.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
-        "bucket", "class_id", F.coalesce("component", "class_id").alias("component"))
+    placed = members.join(groups, "class_id").select("bucket", "class_id", "component")
     several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     placed = store.put(placed.join(several, "bucket", "left_semi"))
     homes = store.put(_homes(members.join(several, "bucket", "left_semi")))
@@ -269,14 +270,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     more = store.put(_linked(rest, full, min_percent))
     store.drop(full)
     if not more.isEmpty():
-        groups = store.put(connected_components(links.union(more)))
-
-    found = rows.select("doc_id", "n", "class_id").join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
-    found = found.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "class_id").alias("group"))
-    named = classes.select("doc_id", "class_id").join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
-    named = named.groupBy(F.coalesce("component", "class_id").alias("group")).agg(F.min("doc_id").alias("least_id"))
+        side = lambda name: groups.select(F.col("class_id").alias(name), F.col("component").alias(f"{name}_group"))
+        joined = connected_components(
+            more.join(side("left"), "left").join(side("right"), "right"), "left_group", "right_group")
+        groups = store.put(groups.join(joined.select(F.col("node").alias("component"), F.col("component").alias("joined")), "component", "left").select(
+            "class_id", F.coalesce("joined", "component").alias("component")))
+
+    found = rows.select("doc_id", F.col("n").alias("n_shingles"), "class_id").join(groups, "class_id", "left")
+    named = classes.join(groups, "class_id").groupBy("component").agg(F.min("doc_id").alias("least_id"))
     own = F.coalesce("least_id", "doc_id")
-    return found.join(named, "group", "left").select(
+    return found.join(named, "component", "left").select(
         "doc_id", "n_shingles", own.alias("component_id"), own.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
