@@ -4,15 +4,25 @@
 
 ROOT is the folder holding the input tables (``<ROOT>/listing_lines.parquet``
 and the others).  The result is shown, or written to ``--output``.
+
+    python -m staylens write-report CSV_PATH REPORT OUTPUT_FOLDER
+    python -m staylens read-report REPORT_FOLDER
+
+The first computes one report from raw listing CSV files and writes it as
+``<OUTPUT_FOLDER>/<REPORT>``; the second shows a written report.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 
 from staylens import jobs
+from staylens.plans.batch import REPORT_SPECS, run_report_job
+from staylens.plans.results import read_report_folder
 from staylens.session import build_session
+from staylens.sources.text_files import read_listing_text
 
 
 def available_jobs() -> dict:
@@ -23,7 +33,34 @@ def available_jobs() -> dict:
     }
 
 
+def write_report(argv: list[str]) -> None:
+    parser = argparse.ArgumentParser(prog="staylens write-report", description="Compute a report from raw CSV files.")
+    parser.add_argument("path", help="a listing CSV file, or a folder of them")
+    parser.add_argument("report", choices=sorted(REPORT_SPECS))
+    parser.add_argument("output", help="folder that receives the report's folder")
+    parser.add_argument("--master", help="Spark master, for example local[8]")
+    args = parser.parse_args(argv)
+    spark = build_session(master=args.master)
+    rows, counts = run_report_job(spark, read_listing_text(spark, args.path), args.report, args.output)
+    print(counts)
+    rows.show(truncate=False)
+
+
+def read_report(argv: list[str]) -> None:
+    parser = argparse.ArgumentParser(prog="staylens read-report", description="Show a written report.")
+    parser.add_argument("folder", help="the report's folder")
+    parser.add_argument("--show", type=int, default=20, help="rows to show")
+    parser.add_argument("--master", help="Spark master, for example local[8]")
+    args = parser.parse_args(argv)
+    read_report_folder(build_session(master=args.master), args.folder).show(args.show, truncate=False)
+
+
 def main(argv: list[str] | None = None) -> None:
+    argv = sys.argv[1:] if argv is None else argv
+    on_files = {"write-report": write_report, "read-report": read_report}
+    if argv and argv[0] in on_files:
+        on_files[argv[0]](argv[1:])
+        return
     known = available_jobs()
     parser = argparse.ArgumentParser(prog="staylens", description="Run one listing analytics job.")
     parser.add_argument("job", choices=sorted(known))

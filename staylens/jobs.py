@@ -221,7 +221,9 @@ def duplicate_listing_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reports_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return snapshots.reports_by_snapshot(_dated(spark, root))
+    """The catalog's reports for every snapshot date."""
+    names = batch.catalog_reports(tables.report_catalog(spark, root))
+    return snapshots.reports_by_snapshot(_dated(spark, root), names)
 
 
 # Stored report results ---------------------------------------------------------------

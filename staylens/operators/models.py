@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.parsing import non_empty, price_int_or_null
 from staylens.operators.clusters import name_key
-from staylens.operators.joins import materialize
+from staylens.operators.joins import join_small, materialize
 
 # Columns the models read: computed once, then read as Parquet by every pass.
 MODEL_COLUMNS = (
@@ -84,7 +84,8 @@ def predict_listing_price(dated: DataFrame) -> DataFrame:
     for i, level in enumerate(PRICE_LEVELS):
         col = f"level{i}"
         means = train.groupBy(*level).agg(F.avg("log_price").alias(col))
-        out = out.join(means, list(level), "left")
+        # All levels but the first have few combinations, so the scored lines needn't be shuffled for them.
+        out = join_small(out, means, list(level), "left") if i else out.join(means, list(level), "left")
         guesses.append(F.col(col))
     # A single value: the mean log price of all training lines.
     overall = train.agg(F.avg("log_price")).first()[0]

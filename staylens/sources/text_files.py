@@ -6,7 +6,8 @@ lines, blank lines and repeated lines.  Spark splits large files across
 tasks, so line numbers are assigned without gathering a file in one task:
 
 1. every row gets an id that increases along its split
-   (``monotonically_increasing_id``);
+   (``monotonically_increasing_id``) and is stored with it, since a second scan
+   of the files could split them elsewhere;
 2. one row per split (file, split start) holds its line count and first id;
 3. a window over that small table, per file and ordered by split start, gives
    each split's offset: the lines in the splits before it;
@@ -18,7 +19,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staylens.operators.joins import join_small
+from staylens.operators.joins import join_small, materialize
+
+
+def read_listing_text(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of every text file under ``path`` as (source_file, line_no, line) with null numbers.
+
+    For jobs that don't look at line numbers: nothing is stored and the files are read once.
+    """
+    return spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("source_file"), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))
 
 
 def read_listing_files(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
@@ -29,12 +39,12 @@ def read_listing_files(spark: SparkSession, path: str, root: str | None = None)
     path is missing.
     """
     base = (root or path).rstrip("/") + "/"
-    raw = spark.read.option("recursiveFileLookup", "true").text(path).select(
+    raw = materialize(spark.read.option("recursiveFileLookup", "true").text(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_id"),
-    )
+    ))
     splits = raw.groupBy("_path", "_split").agg(
         F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_lines")
     )

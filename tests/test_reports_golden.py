@@ -212,6 +212,8 @@ def test_per_snapshot_reports_drop_only_failing_reports_of_that_date(spark):
     ).select("source_file", F.to_date("d").alias("snapshot_date"), F.current_timestamp().alias("landed_at"))
     dated = H.dated_listings(I.accepted_listings(lines), files)
     rows = H.reports_by_snapshot(dated).collect()
+    one = H.reports_by_snapshot(dated, ["count_listings_by_neighborhood"]).collect()
+    assert {r.report for r in one} == {"count_listings_by_neighborhood"}
     by_date = {}
     for r in rows:
         by_date.setdefault(str(r.snapshot_date), set()).add(r.report)
