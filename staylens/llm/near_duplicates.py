@@ -213,7 +213,11 @@ def _unsettled(placed: DataFrame, homes: DataFrame, full: DataFrame, percent: in
                     (F.col("y.n") <= F.col("x.most")) & (F.col("x.n") <= F.col("y.most")))
 
     away = placed.join(homes, "class_id").select("bucket", "class_id", "component", "home")
-    by_bucket = pairs(away, away, ["bucket"], (F.col("x.home") != F.col("y.home")) & (F.col("x.class_id") < F.col("y.class_id")))
+    # One of two different homes is not the bucket's most frequent one.
+    held = away.groupBy("bucket", "home").agg(F.count("*").alias("held"))
+    usual = held.groupBy("bucket").agg(F.max(F.struct("held", "home"))["home"].alias("usual"))
+    others = away.join(usual, "bucket").where("home != usual").drop("usual")
+    by_bucket = pairs(others, away, ["bucket"], F.col("x.home") != F.col("y.home"))
     return by_added.union(by_size).union(by_bucket).distinct()
 
 
