@@ -2,9 +2,9 @@
 
 A HyperLogLog sketch of sites per line hash, merged by aggregation, estimates
 how far each line has spread.  Lines well above the threshold are boilerplate;
-lines near it get an exact distinct count.  A document made mostly of such lines
-is a copy of another document rather than a carrier of boilerplate, so it keeps
-its lines and is left to deduplication of whole documents.
+lines near it get an exact distinct count.  They go from every document, however
+little is left of it.  Lines that spread only because a whole document was copied
+stay in the copies, which are left to deduplication of whole documents.
 """
 
 from __future__ import annotations
@@ -19,13 +19,16 @@ MIN_SITES = 8
 SKETCH_BITS = 8
 # Estimates within this share of the threshold are checked exactly; four standard errors.
 NEAR = 0.26
-# Removing more than this share of a text's characters would mean that the text is a copy.
-MAX_REMOVED_SHARE = 0.5
 
 
-def _text_key(text):
-    """Identifies a text: equal texts lose the same lines."""
-    return F.struct(F.xxhash64(text).alias("a"), F.hash(text).alias("b"), F.length(text).alias("n"))
+def _filled(text):
+    """The lines of a text that aren't blank, without white space at their ends."""
+    return F.filter(F.transform(F.split(text, "\n"), lambda x: F.trim(x)), lambda x: x != "")
+
+
+def _body_key(filled):
+    """Identifies a text by the sequence of its lines: copies have the same, and lose the same lines."""
+    return F.struct(F.xxhash64(filled).alias("a"), F.hash(filled).alias("b"), F.size(filled).alias("n"))
 
 
 def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -43,27 +46,30 @@ def remove_spread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
     """The input's rows and columns, with lines removed from ``text`` that many sites share.
 
     ``source`` names a document's site; null sources count as one site.  Lines are
-    compared without white space at their ends, and blank lines stay.  Null and
+    compared without white space at their ends, and blank lines stay.  A text that
+    stands in several documents loses only lines that as many other texts hold too, and
+    a text of nothing but shared lines, such as a licence by itself, stays whole.  Null and
     empty texts pass unchanged, repeated rows lose the same lines, and an empty
     table gives an empty table.
     """
-    text = F.col("text")
-    lines = docs.where(text.isNotNull()).select(
-        _text_key(text).alias("text_key"), F.length(text).alias("size"),
-        F.coalesce(F.col("source").cast("string"), F.lit("")).alias("site"),
-        F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    trimmed = F.trim("line")
-    lines = materialize(lines.where(F.length(trimmed) > 0).select(
-        "text_key", "size", "site", "at", F.length("line").alias("chars"), F.xxhash64(trimmed).alias("line_key")))
+    lines = docs.where(F.col("text").isNotNull()).select(
+        F.coalesce(F.col("source").cast("string"), F.lit("")).alias("site"), _filled(F.col("text")).alias("filled"))
+    lines = lines.select("site", _body_key(F.col("filled")).alias("body"), F.posexplode("filled").alias("at", "line"))
+    lines = materialize(lines.select("body", "site", "at", F.xxhash64("line").alias("line_key")))
     found = lines.join(spread_lines(lines, min_sites), "line_key", "left_semi")
-    # Copies of a text repeat its lines: each place counts once.
-    places = found.groupBy("text_key", "size", "at").agg(F.first("chars").alias("chars"))
-    marked = places.groupBy("text_key", "size").agg(F.collect_list("at").alias("gone"), F.sum("chars").alias("chars"))
-    marked = marked.where(F.col("chars") <= F.col("size") * MAX_REMOVED_SHARE).select("text_key", "gone")
-    rows = docs.select(F.struct("*").alias("doc")).withColumn("text_key", _text_key(F.col("doc.text")))
-    rows = rows.join(marked, "text_key", "left").select(
+    # One row for each place in a text, with the number of documents that hold the text.
+    places = materialize(found.groupBy("body", "at").agg(F.first("line_key").alias("line_key"), F.count("*").alias("docs")))
+    copied = F.col("docs") > 1
+    carried = spread_lines(places.select("line_key", F.col("body.a").alias("site")), min_sites)
+    gone = places.where(~copied).select("body", "at").union(
+        places.where(copied).join(carried, "line_key", "left_semi").select("body", "at"))
+    marked = gone.groupBy("body").agg(F.collect_list("at").alias("gone")).where(F.size("gone") < F.col("body.n"))
+    rows = docs.select(F.struct("*").alias("doc")).withColumn("filled", _filled(F.col("doc.text")))
+    rows = rows.select("doc", _body_key(F.col("filled")).alias("body")).join(marked, "body", "left").select(
         "doc", "gone", F.when(F.col("gone").isNotNull(), F.split("doc.text", "\n")).alias("lines"))
-    stay = F.sort_array(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone"))
+    every = F.sequence(F.lit(0), F.size("lines") - 1)
+    rows = rows.withColumn("filled", F.when(F.col("gone").isNotNull(), F.filter(every, lambda i: F.trim(F.get("lines", i)) != "")))
+    stay = F.sort_array(F.array_except(every, F.transform("gone", lambda i: F.get("filled", i))))
     kept = F.array_join(F.transform(stay, lambda i: F.get("lines", i)), "\n")
     new_text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(kept)
     return rows.select(*(new_text.alias("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
