@@ -1,40 +1,143 @@
 """Conversations rebuilt from messages that quote what they answer.
 
-A message's quoted lines are parsed by level.  The passage that it quotes is
-hashed in normal form and joined to the message that first wrote it, which gives
-the message's parent; following parents gives the conversation and the place of
-each reply in it.  The conversations hold every message's own words only.
+Quoted lines are parsed by level.  Every quoted passage is hashed in normal form,
+whole, by paragraph and by line, and joined to the same units of the messages that
+wrote them.  Each unit is hashed alone and together with the quotes below it, level
+by level, so deeper quotes tell apart threads in which the same words were written.
+Following parents gives the conversation and the place of each reply in it.  The
+conversations hold every message's own words only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections import defaultdict
+from collections.abc import Iterator
+from hashlib import blake2b
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.joins import Intermediates
 
-QUOTE = r"^[ \t]*>"
-
-
-def _lines(text: Column, quoted: bool) -> Column:
-    lines = F.filter(F.split(text, "\r?\n"), lambda x: x.rlike(QUOTE) == F.lit(quoted))
-    return F.array_join(F.transform(lines, lambda x: F.regexp_replace(x, QUOTE + " ?", "")) if quoted else lines, "\n")
-
-
-def quoted_text(text: Column) -> Column:
-    """What a text quotes, with one level of quotation taken off; deeper quotes stay quoted."""
-    return _lines(text, True)
+_MARKS = re.compile(r"(?:[ \t]*> ?)*")
+_SPACE = " \t\n\x0b\f\r"
+# A quoted unit: its key, how many deeper levels the key covers, its size class from large to small, its lines and its length.
+_UNIT = pa.struct([("key", pa.binary()), ("depth", pa.int32()), ("rank", pa.int32()), ("first", pa.int32()), ("last", pa.int32()), ("chars", pa.int32())])
+
+Line = tuple[int, str]
+
+
+def _lines(text: str) -> list[Line]:
+    """Level of quotation and content of each line."""
+    marks = [(_MARKS.match(x)[0], x) for x in re.split("\r?\n", text)]
+    return [(m.count(">"), x[len(m):]) for m, x in marks]
+
+
+def _normal(parts: list[str]) -> str:
+    """The same for passages that differ in case, spacing and wrapping only."""
+    return " ".join(" ".join(parts).lower().split())
+
+
+def _key(*parts: bytes) -> bytes:
+    return blake2b(b"\0".join(parts), digest_size=16).digest()
+
+
+def _contexts(lines: list[Line], level: int) -> list[bytes]:
+    """Keys of no context, of the quotes at ``level``, of those and the next deeper ones, and so on."""
+    at, out = defaultdict(list), [b""]
+    for depth, x in lines:
+        if depth >= level and x.strip():
+            at[depth].append(x)
+    for depth in range(level, max(at, default=0) + 1):
+        out.append(_key(out[-1], _normal(at[depth]).encode()))
+    return out
+
+
+def _paragraphs(lines: list[Line], level: int) -> list[list[int]]:
+    """Places of the lines of each paragraph at one level."""
+    out: list[list[int]] = [[]]
+    for i, (depth, x) in enumerate(lines):
+        if depth == level and x.strip():
+            out[-1].append(i)
+        elif out[-1]:
+            out.append([])
+    return [p for p in out if p]
+
+
+def written_keys(lines: list[Line]) -> list[bytes]:
+    """Keys of a message's own words: whole, and each part that a reply may quote, in every context."""
+    paragraphs = _paragraphs(lines, 0)
+    units = [[i for p in paragraphs for i in p], *paragraphs, *([i] for p in paragraphs for i in p)]
+    texts = list(dict.fromkeys(_normal([lines[i][1] for i in u]).encode() for u in units if u))
+    return [_key(kind, c, t) for c in _contexts(lines, 1) for kind, some in ((b"whole", texts[:1]), (b"part", texts)) for t in some]
+
+
+def quoted_units(lines: list[Line]) -> list[dict]:
+    """What a message quotes at the first level: all of it, each passage between its own words, paragraphs and lines."""
+    passages: dict[int, list[list[int]]] = defaultdict(list)
+    own = [0]
+    for depth, x in lines:
+        own.append(own[-1] + (depth == 0 and bool(x.strip())))
+    for p in _paragraphs(lines, 1):
+        passages[own[p[0]]].append(p)
+    everywhere, out, seen = _contexts(lines, 2), [], set()
+
+    def add(rank: int, places: list[int], contexts: list[bytes]) -> None:
+        if tuple(places) in seen:
+            return
+        seen.add(tuple(places))
+        text = _normal([lines[i][1] for i in places])
+        for depth, context in enumerate(contexts):
+            for part, kind in enumerate((b"whole", b"part")):
+                out.append({"key": _key(kind, context, text.encode()), "depth": depth, "rank": 2 * rank + part,
+                            "first": places[0], "last": places[-1], "chars": len(text)})
+
+    if passages:
+        add(0, [i for some in passages.values() for p in some for i in p], everywhere)
+    for number, some in passages.items():
+        near = _contexts([x for x, n in zip(lines, own) if n == number], 2)
+        contexts = near if len(near) > 1 else everywhere
+        add(1, [i for p in some for i in p], contexts)
+        for p in some:
+            add(2, p, contexts)
+            for i in p:
+                add(3, [i], contexts)
+    return out
+
+
+def best_parent(matches: list[dict]):
+    """The message that most of the quoted text points to; ``matches`` are quoted units with the first of their ``writers``.
+
+    Large units go before the smaller ones inside them, and for each the longest chain of
+    deeper quotes decides.  Words that many messages wrote count for less; the later message wins a tie.
+    """
+    weights: dict = defaultdict(float)
+    taken: set[int] = set()
+    for m in sorted(matches, key=lambda m: (m["rank"] // 2, -m["depth"], m["rank"])):
+        if m["first"] not in taken:
+            taken.update(range(m["first"], m["last"] + 1))
+            weights[m["first_id"]] += m["chars"] / m["writers"]
+    return max(weights, key=lambda i: (weights[i], i))
 
 
-def own_text(text: Column) -> Column:
-    """A text without any quoted lines and without blank lines around it."""
-    return F.regexp_replace(_lines(text, False), r"^\s+|\s+$", "")
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        parsed = [_lines(t) for t in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_pydict({
+            "message_id": batch.column(0),
+            "text": pa.array(["\n".join(x for depth, x in p if not depth).strip(_SPACE) for p in parsed], pa.string()),
+            "wrote": pa.array([written_keys(p) for p in parsed], pa.list_(pa.binary())),
+            "quotes": pa.array([quoted_units(p) for p in parsed], pa.list_(_UNIT)),
+        })
 
 
-def _passage_key(text: Column) -> Column:
-    """The same for passages that differ in case, spacing and wrapping only; null for blank ones."""
-    normal = F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
-    return F.when(normal != "", F.sha2(normal, 256))
+def _choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch.column(0)
+        yield pa.RecordBatch.from_pydict({
+            "message_id": ids, "parent_id": pa.array([best_parent(m) for m in batch.column(1).to_pylist()], ids.type)})
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
@@ -42,31 +145,27 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 
     Ids rise with time.  Returns message_id, conversation_id (the id of its first
     message), parent_id (null for that one), depth (replies before it) and text
-    (without quotes).  Where one passage was written several times, an earlier message
-    that quotes the same context is the parent, else the first that wrote it.
+    (without quotes).  A reply may quote all or part of what it answers, or several
+    messages in turn; its parent is the one that most of its quotes point to.  Where one
+    passage was written several times, an earlier message that quotes the same
+    context, to the deepest level known, is the parent, else the first that wrote it.
     A message that quotes nothing known starts a conversation.  Null texts count as
     empty; rows that repeat an id count once; rows without an id and other columns are left out.
     """
     store = Intermediates(messages.sparkSession)
     text = F.coalesce("text", F.lit(""))
     rows = messages.where("message_id is not null").groupBy("message_id").agg(F.min(text).alias("text"))
-    quote = quoted_text(F.col("text"))
-    rows = rows.select("message_id", own_text(F.col("text")).alias("text"), quote.alias("quote"))
-    rows = store.put(rows.select(
-        "message_id", "text",
-        _passage_key(F.col("text")).alias("wrote"),
-        _passage_key(own_text(F.col("quote"))).alias("answers"), _passage_key(own_text(quoted_text(F.col("quote")))).alias("before"),
-    ))
-    # One origin per passage, and one per passage with what it answered: a popular passage adds no pairs.
-    origins = rows.where("wrote is not null").groupBy("wrote").agg(F.min("message_id").alias("first_id"))
-    exact = rows.where("wrote is not null and answers is not null").groupBy("wrote", F.col("answers").alias("to")).agg(
-        F.min("message_id").alias("exact_id"))
-    replies = rows.where("answers is not null").select("message_id", "answers", "before")
-    found = replies.join(origins, replies["answers"] == origins["wrote"]).select("message_id", "answers", "before", "first_id")
-    found = found.join(exact, (found["answers"] == exact["wrote"]) & (found["before"] == exact["to"]), "left")
-    earlier = lambda c: F.when(F.col(c) < F.col("message_id"), F.col(c))
-    parents = found.select("message_id", F.coalesce(earlier("exact_id"), earlier("first_id")).alias("parent_id"))
-    parents = store.put(rows.select("message_id").join(parents.where("parent_id is not null"), "message_id", "left"))
+    kind = messages.schema["message_id"].dataType.simpleString()
+    unit = "struct<key: binary, depth: int, rank: int, first: int, last: int, chars: int>"
+    rows = store.put(rows.mapInArrow(_parse, f"message_id {kind}, text string, wrote array<binary>, quotes array<{unit}>"))
+    # One origin per key: a popular passage adds no pairs.
+    origins = rows.select("message_id", F.explode("wrote").alias("key")).groupBy("key").agg(
+        F.min("message_id").alias("first_id"), F.count("*").alias("writers"))
+    quotes = rows.select("message_id", F.explode("quotes").alias("q")).select("message_id", "q.*")
+    found = quotes.join(origins, "key").where(F.col("first_id") < F.col("message_id"))
+    found = found.groupBy("message_id").agg(F.collect_list(F.struct("depth", "rank", "first", "last", "chars", "first_id", "writers")).alias("found"))
+    parents = found.mapInArrow(_choose, f"message_id {kind}, parent_id {kind}")
+    parents = store.put(rows.select("message_id").join(parents, "message_id", "left"))
 
     # Every reply looks twice as far up in each round and rests once it has found a first message.
     # Parents are earlier, so there are no circles.

@@ -136,3 +136,16 @@ def test_long_threads(spark):
         last = own
     rows = link_quotations(spark.createDataFrame(messages, "message_id long, text string")).collect()
     assert all((r.conversation_id, r.depth) == (0, r.message_id) for r in rows)
+
+
+def test_parts_of_messages_are_found(spark):
+    # Made-up messages: replies quote a paragraph, a line, or two messages in turn.
+    plan = "The hall is free on Monday.\n\nWho brings the chairs?\nWho brings the tables?"
+    messages = [
+        (1, plan), (2, "> Who brings the chairs?\n> Who brings the tables?\nI do."), (3, "> Who brings the tables?\nNot me."),
+        (4, "> The hall is free on Monday.\nGood.\n> Who brings the chairs?\nAnn."),
+        (5, "Lunch is at noon in the garden."), (6, "> I do.\nThank you.\n> Lunch is at noon in the garden.\nI shall be there."),
+    ]
+    rows = link_quotations(spark.createDataFrame(messages, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in rows} == {1: None, 2: 1, 3: 1, 4: 1, 5: None, 6: 5}
+    assert {r.message_id: r.text for r in rows}[4] == "Good.\nAnn."
