@@ -149,3 +149,17 @@ def test_parts_of_messages_are_found(spark):
     rows = link_quotations(spark.createDataFrame(messages, "message_id long, text string")).collect()
     assert {r.message_id: r.parent_id for r in rows} == {1: None, 2: 1, 3: 1, 4: 1, 5: None, 6: 5}
     assert {r.message_id: r.text for r in rows}[4] == "Good.\nAnn."
+
+
+def test_deep_quotes_tell_threads_apart(spark):
+    # Made-up threads that differ in their first message only.
+    messages = []
+    for i in range(20):
+        thread = [f"Is room {i} free?", "Yes.", "Thanks.", "Welcome.", "Bye."]
+        for k in range(len(thread)):
+            text = thread[0]
+            for answer in thread[1:k + 1]:
+                text = quote(text) + "\n" + answer
+            messages.append((k * 100 + i, text))
+    rows = link_quotations(spark.createDataFrame(messages, "message_id long, text string")).collect()
+    assert len(rows) == 100 and all((r.conversation_id, r.depth) == (r.message_id % 100, r.message_id // 100) for r in rows)
