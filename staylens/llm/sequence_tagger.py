@@ -3,7 +3,8 @@
 Texts are cut into runs of letters, runs of digits, white space and single
 marks.  Each piece is described by its shape and its neighbours' shapes only,
 so a small labelled table is enough to train on and the model carries over to
-words it has never seen.
+words it has never seen.  Words that say what a number is for have shapes of
+their own, since a bare number shows its kind by nothing else.
 """
 
 from __future__ import annotations
@@ -15,11 +16,14 @@ import numpy as np
 
 PIECE = re.compile(r"[^\W\d_]+|[0-9]+|\s+|.", re.S)
 MARKS = "+-.()@_%:/,#="
-REACH = 3  # neighbours seen on either side
+REACH = 6  # neighbours seen on either side
+CALL_WORDS = "call cell contact dial fax handy mobil mobile phone reach ring sms tel telefon telephone whatsapp"
+NAME_WORDS = "account article case code id ids index invoice isbn issn item key order part record ref reference serial ticket timestamp user version"
 
 # Shape numbers: 0 outside the text, then white space, other marks, letters, digits by length, and each known mark.
 _LETTERS, _DIGITS, _KNOWN = 3, 7, 24
-SHAPES = _KNOWN + len(MARKS)
+_WORDS = {w: _KNOWN + len(MARKS) + k for k, some in enumerate((CALL_WORDS, NAME_WORDS)) for w in some.split()}
+SHAPES = _KNOWN + len(MARKS) + 2
 
 
 def shape(piece: str) -> int:
@@ -29,6 +33,8 @@ def shape(piece: str) -> int:
     if "0" <= piece[0] <= "9":
         return _DIGITS + min(len(piece), 17) - 1
     if piece[0].isalpha():
+        if word := _WORDS.get(piece.lower()):
+            return word
         return _LETTERS + (0 if piece.islower() else 1 if piece.istitle() else 2 if piece.isupper() else 3)
     return _KNOWN + MARKS.index(piece) if piece in MARKS else 2
 
