@@ -22,9 +22,11 @@ STRONG = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{14,}", "hex": r"[0-9a-f]{16
 # Weak parts: who, with what, and where.
 WEAK = {
     "identifier": r"""(?i:client_?id|account_?id|access_?key_?id|user_?name|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""",
-    "token": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])(?=[a-z0-9+/_-]{0,64}[A-Z])(?=[A-Z0-9+/_-]{0,64}[a-z])[A-Za-z0-9+/_-]{20,128}={0,2}(?![A-Za-z0-9+/_-])",
+    "token": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/_-])",
     "endpoint": r"(?:https?|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp)://[A-Za-z0-9.-]{4,}(?::[0-9]{2,5})?",
 }
+# What a token-like string must hold to be more than a long word or path.
+MIXED = ("[0-9]", "[A-Z]", "[a-z]")
 # Characters within which parts count as one credential.
 SCOPE = 200
 
@@ -92,10 +94,11 @@ def find_credentials(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     strong = {k: match_spans(F.col("text"), p, k) for k, p in STRONG.items()}
     strong["assign"] = F.filter(
         strong["assign"], lambda s: F.length(F.regexp_extract(s["match"], ASSIGN, 1)) >= MIN_ASSIGNED)
-    weak = F.concat(*(match_spans(F.col("text"), p, k) for k, p in WEAK.items()))
+    weak = {k: match_spans(F.col("text"), p, k) for k, p in WEAK.items()}
+    weak["token"] = F.filter(weak["token"], lambda s: s["match"].rlike(MIXED[0]) & s["match"].rlike(MIXED[1]) & s["match"].rlike(MIXED[2]))
     counts = [F.size(k).cast("long").alias(f"n_{k}") for k in STRONG]
     # Row numbers are stored with the rows, so every later step sees the same ones.
-    rows = rows.select("doc_id", *(_plain(v).alias(k) for k, v in strong.items()), _plain(weak).alias("weak"))
+    rows = rows.select("doc_id", *(_plain(v).alias(k) for k, v in strong.items()), _plain(F.concat(*weak.values())).alias("weak"))
     rows = materialize(rows.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", *counts, F.concat(*STRONG).alias("strong"), "weak"))
     parts = rows.where(F.size("weak") > 0).select("row", F.explode(F.concat("strong", "weak")).alias("p")).select("row", "p.*")
