@@ -290,9 +290,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """One document of each group of near-duplicates, with the input's columns.
 
-    Rows that share an id count as one document.  Documents without an id can't be named as copies and stay.
+    Rows are judged one by one, so different texts that share an id both stay; the smallest id of a group is kept.
+    Documents without an id can't be named as copies and stay.
     """
-    groups = near_duplicate_groups(docs.where("doc_id is not null"), shingle_words, min_percent)
-    kept = groups.where("kept").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # The row numbers are stored with the rows, so every later step sees the same ones.
+    rows = Intermediates(docs.sparkSession).put(docs.where("doc_id is not null").select(
+        F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("key"), F.struct("*").alias("doc")))
+    groups = near_duplicate_groups(rows.select(F.col("key").alias("doc_id"), F.col("doc.text").alias("text")), shingle_words, min_percent)
+    kept = groups.where("kept").select(F.col("doc_id.row").alias("row"))
+    named = rows.withColumn("row", F.col("key.row")).join(kept, "row", "left_semi").select("doc.*")
     return named.union(docs.where("doc_id is null"))

@@ -60,6 +60,13 @@ def test_one_document_of_each_group_stays(make_docs):
     assert near_duplicate_groups(make_docs([])).count() == 0
 
 
+def test_different_texts_with_one_id_both_stay(make_docs):
+    rng = random.Random(11)
+    base, other = prose(rng, 300), prose(rng, 300)
+    docs = make_docs([base, edited(rng, base, 0.01)]).union(make_docs([other, base], first=1).where("doc_id = 1"))
+    assert sorted((r.doc_id, r.text) for r in drop_near_duplicates(docs).collect()) == [(0, base), (1, other)]
+
+
 def test_likeness_is_estimated_from_registers():
     rng = np.random.default_rng(2)
     for share in (0.3, 0.8, 0.95):
