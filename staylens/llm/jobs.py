@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.llm import (
-    chunk_signatures, credentials, forced_boundaries, line_spread, near_duplicates, packing, personal_data, quality, token_files,
+    chunk_signatures, credentials, filter_audit, forced_boundaries, line_spread, near_duplicates, packing, personal_data, quality,
+    token_files,
 )
 from staylens.llm.tokens import tokenizer_file
 from staylens.sources.storage import new_run_dir
@@ -63,3 +64,8 @@ def remove_spread_lines(spark: SparkSession, root: str) -> DataFrame:
 def compare_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document, held against an edited copy and the next document."""
     return chunk_signatures.compare_with_next(documents(spark, root))
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five quality filters removes from each source, in every order of the filters."""
+    return filter_audit.audit_filters(documents(spark, root), read_table(spark, root, "labels"))
