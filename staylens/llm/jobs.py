@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.llm import (
-    chunk_signatures, credentials, filter_audit, forced_boundaries, line_spread, near_duplicates, packing, personal_data, quality,
-    token_files,
+    bin_slack, chunk_signatures, credentials, filter_audit, forced_boundaries, line_spread, near_duplicates, packing, personal_data,
+    quality, token_files,
 )
 from staylens.llm.tokens import tokenizer_file
 from staylens.sources.storage import new_run_dir
@@ -69,3 +69,8 @@ def compare_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def audit_filters(spark: SparkSession, root: str) -> DataFrame:
     """What each of five quality filters removes from each source, in every order of the filters."""
     return filter_audit.audit_filters(documents(spark, root), read_table(spark, root, "labels"))
+
+
+def pack_tightly(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into as few sequences of 2048 tokens as possible, cutting only longer ones."""
+    return bin_slack.pack_tightly(documents(spark, root), tokenizer_file(BYTE_BPE))
