@@ -165,10 +165,9 @@ def _homes(members: DataFrame) -> DataFrame:
 
 
 def _core(home: tuple, sets: pd.DataFrame) -> pd.DataFrame:
-    """The shingles that most of the given sets hold, and the others that several of them hold."""
+    """The shingles that most of the given sets hold."""
     values, counts = np.unique(np.concatenate(sets["shingles"].to_numpy()), return_counts=True)
-    most = 2 * counts > len(sets)
-    return pd.DataFrame({"home": [home[0]], "core": [values[most]], "common": [values[~most & (counts > 1)]]})
+    return pd.DataFrame({"home": [home[0]], "core": [values[2 * counts > len(sets)]]})
 
 
 def _unsettled(placed: DataFrame, homes: DataFrame, full: DataFrame, percent: int, store: Intermediates) -> DataFrame:
@@ -177,29 +176,32 @@ def _unsettled(placed: DataFrame, homes: DataFrame, full: DataFrame, percent: in
     Let two sets have nothing in common outside some third set, the core of their home, and let neither
     share more than m shingles with it.  Their intersection is then no larger than m, which settles nearly
     all pairs by size alone.  All other pairs share a shingle outside the core, and one of the first
-    few such shingles of each, in one order for all sets of a home.  This holds for any core and order; those
-    found from ``CORE_SETS`` classes of each home leave few pairs.  Classes with different homes meet in their buckets.
+    few such shingles of each, in one order for all sets of a home.  This holds for any core and order; a core
+    found from ``CORE_SETS`` classes of each home, and the order from rare to frequent among all of them, leave few
+    pairs.  Classes with different homes meet in their buckets.
     """
     own = placed.select("class_id", "component").distinct().join(homes, "class_id")
     sets = full.dropDuplicates(["class_id"])
     turn = F.row_number().over(Window.partitionBy("home").orderBy("class_id"))
     some = homes.withColumn("turn", turn).where(F.col("turn") <= CORE_SETS).select("home", "class_id")
     cores = store.put(some.join(sets, "class_id").select("home", "shingles").groupBy("home").applyInPandas(
-        _core, "home binary, core array<long>, common array<long>"))
-    added = F.array_except("shingles", "core")
+        _core, "home binary, core array<long>"))
     own = own.join(cores, "home").join(sets, "class_id").select(
-        "class_id", "component", "home", "common", F.size("shingles").alias("n"), added.alias("added"))
-    rare_first = F.concat(F.array_except("added", "common"), F.array_intersect("added", "common"))
-    own = store.put(own.select(
-        "class_id", "component", "home", "n", (F.col("n") - F.size("added")).alias("shared"),
-        F.slice(rare_first, 1, F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1).alias("added")))
+        "class_id", "component", "home", F.size("shingles").alias("n"), F.array_except("shingles", "core").alias("added"))
+    own = store.put(own.withColumn("shared", F.col("n") - F.size("added")))
 
     def pairs(one: DataFrame, two: DataFrame, on: list[str], more=F.lit(True)) -> DataFrame:
         both = one.alias("x").join(two.alias("y"), on).where((F.col("x.component") != F.col("y.component")) & more)
         return both.select(F.least("x.class_id", "y.class_id").alias("left"), F.greatest("x.class_id", "y.class_id").alias("right"))
 
-    by_added = own.select("class_id", "component", "home", F.explode("added").alias("shingle"))
-    by_added = pairs(by_added, by_added, ["home", "shingle"], F.col("x.class_id") < F.col("y.class_id"))
+    by_added = own.select("class_id", "component", "home", "n", F.explode("added").alias("shingle"))
+    holders = by_added.groupBy("home", "shingle").agg(F.count("*").alias("held"))
+    rare_first = F.row_number().over(Window.partitionBy("class_id").orderBy("held", "shingle"))
+    first_few = F.floor(F.col("n") * (100 - percent) / 100) + 1
+    by_added = store.put(by_added.join(holders, ["home", "shingle"]).withColumn("turn", rare_first).where(
+        (F.col("turn") <= first_few) & (F.col("held") > 1)).drop("turn", "held"))
+    alike = (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & (F.col("x.class_id") < F.col("y.class_id"))
+    by_added = pairs(by_added, by_added, ["home", "shingle"], alike)
 
     # The largest partner that what a class shares with its home allows; sizes meet in steps of 2 %.
     step = lambda size: F.floor(F.log(size) / np.log(1.02))
