@@ -19,11 +19,16 @@ MIN_SITES = 8
 SKETCH_BITS = 8
 # Estimates within this share of the threshold are checked exactly; four standard errors.
 NEAR = 0.26
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+
+
+def _bare(line):
+    return F.btrim(line, F.lit(WHITE_SPACE))
 
 
 def _filled(text):
     """The lines of a text that aren't blank, without white space at their ends."""
-    return F.filter(F.transform(F.split(text, "\n"), lambda x: F.trim(x)), lambda x: x != "")
+    return F.filter(F.transform(F.split(text, "\n"), _bare), lambda x: x != "")
 
 
 def _body_key(filled):
@@ -47,8 +52,8 @@ def remove_spread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
 
     ``source`` names a document's site; null sources count as one site.  Lines are
     compared without white space at their ends, and blank lines stay.  A text that
-    stands in several documents loses only lines that as many other texts hold too, and
-    a text of nothing but shared lines, such as a licence by itself, stays whole.  Null and
+    stands in several documents loses only lines that as many other texts hold too; any
+    other text loses all its shared lines, even if nothing is left.  Null and
     empty texts pass unchanged, repeated rows lose the same lines, and an empty
     table gives an empty table.
     """
@@ -63,12 +68,12 @@ def remove_spread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
     carried = spread_lines(places.select("line_key", F.col("body.a").alias("site")), min_sites)
     gone = places.where(~copied).select("body", "at").union(
         places.where(copied).join(carried, "line_key", "left_semi").select("body", "at"))
-    marked = gone.groupBy("body").agg(F.collect_list("at").alias("gone")).where(F.size("gone") < F.col("body.n"))
+    marked = gone.groupBy("body").agg(F.collect_list("at").alias("gone"))
     rows = docs.select(F.struct("*").alias("doc")).withColumn("filled", _filled(F.col("doc.text")))
     rows = rows.select("doc", _body_key(F.col("filled")).alias("body")).join(marked, "body", "left").select(
         "doc", "gone", F.when(F.col("gone").isNotNull(), F.split("doc.text", "\n")).alias("lines"))
     every = F.sequence(F.lit(0), F.size("lines") - 1)
-    rows = rows.withColumn("filled", F.when(F.col("gone").isNotNull(), F.filter(every, lambda i: F.trim(F.get("lines", i)) != "")))
+    rows = rows.withColumn("filled", F.when(F.col("gone").isNotNull(), F.filter(every, lambda i: _bare(F.get("lines", i)) != "")))
     stay = F.sort_array(F.array_except(every, F.transform("gone", lambda i: F.get("filled", i))))
     kept = F.array_join(F.transform(stay, lambda i: F.get("lines", i)), "\n")
     new_text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(kept)
