@@ -36,7 +36,8 @@ def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
     A missing folder gives no rows, as the dashboard shows nothing for it.
     """
     try:
-        lines = spark.read.option("pathGlobFilter", "part-*").text(folder)
+        # Only a line feed ends a line: keys may hold other line breaks.
+        lines = spark.read.option("pathGlobFilter", "part-*").option("lineSep", "\n").text(folder)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], "key string, value double")
