@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens import schema
-from staylens.operators import clusters, ingest, models, quality, quantiles, reports, sketches, snapshots
+from staylens.operators import (
+    clusters, comparables, ingest, models, price_history, quality, quantiles, recovery, reports, sketches, snapshots,
+)
 from staylens.plans import batch, results
 from staylens.sources import tables
 from staylens.sources.storage import new_run_dir
@@ -52,6 +54,11 @@ def ingest_quality_by_file(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_quality_by_file(tables.listing_lines(spark, root))
 
 
+def recover_rejected_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Read rejected lines again with their quotes and line breaks; store and return the records found."""
+    return recovery.recover_rejected_listings(tables.listing_lines(spark, root), new_run_dir(spark, "recover_rejected_listings"))
+
+
 # Whole report jobs -----------------------------------------------------------
 
 
@@ -220,6 +227,25 @@ def duplicate_listing_ids(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.duplicate_listing_ids(tables.listing_lines(spark, root))
 
 
+def _by_first_delivery(spark: SparkSession, root: str) -> DataFrame:
+    return price_history.listings_by_first_delivery(_accepted(spark, root), tables.listing_files(spark, root))
+
+
+def comparable_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The median price of the ten nearest listings of the same room type, for every listing of the latest snapshot."""
+    return comparables.comparable_listings(_by_first_delivery(spark, root))
+
+
+def listing_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every price each listing had, with the dates from and to which it held."""
+    return price_history.listing_price_history(_by_first_delivery(spark, root))
+
+
+def like_for_like_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """How prices moved per neighborhood, measured on listings found in consecutive snapshots."""
+    return price_history.like_for_like_price_index(_by_first_delivery(spark, root), tables.listing_files(spark, root))
+
+
 def reports_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The catalog's reports for every snapshot date."""
     names = batch.catalog_reports(tables.report_catalog(spark, root))
