@@ -6,10 +6,12 @@ ROOT is the folder holding the input tables (``<ROOT>/listing_lines.parquet``
 and the others).  The result is shown, or written to ``--output``.
 
     python -m staylens write-report CSV_PATH REPORT OUTPUT_FOLDER
-    python -m staylens read-report REPORT_FOLDER
+    python -m staylens publish-reports OUTPUT_FOLDER CSV_FILE... [--resume]
+    python -m staylens read-report REPORT_FOLDER [--csv FOLDER]
 
 The first computes one report from raw listing CSV files and writes it as
-``<OUTPUT_FOLDER>/<REPORT>``; the second shows a written report.
+``<OUTPUT_FOLDER>/<REPORT>``; the second writes all reports of each file; the third
+shows a written report or exports it as CSV.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ import sys
 
 from staylens import jobs
 from staylens.plans.batch import REPORT_SPECS, run_report_job
-from staylens.plans.results import read_report_folder
+from staylens.plans.market_reports import publish_market_reports
+from staylens.plans.results import export_csv, read_report_folder
 from staylens.session import build_session
 from staylens.sources.text_files import read_listing_text
 
@@ -46,18 +49,33 @@ def write_report(argv: list[str]) -> None:
     rows.show(truncate=False)
 
 
+def publish_reports(argv: list[str]) -> None:
+    parser = argparse.ArgumentParser(prog="staylens publish-reports", description="Compute all reports of each of several CSV files.")
+    parser.add_argument("output", help="folder that receives a folder of reports for each file")
+    parser.add_argument("paths", nargs="+", help="listing CSV files")
+    parser.add_argument("--resume", action="store_true", help="keep finished reports and make the missing ones")
+    parser.add_argument("--master", help="Spark master, for example local[8]")
+    args = parser.parse_args(argv)
+    print("\n".join(publish_market_reports(build_session(master=args.master), args.paths, args.output, resume=args.resume)))
+
+
 def read_report(argv: list[str]) -> None:
     parser = argparse.ArgumentParser(prog="staylens read-report", description="Show a written report.")
     parser.add_argument("folder", help="the report's folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show")
+    parser.add_argument("--csv", help="write the report to this folder as CSV with the header Key,Value instead")
     parser.add_argument("--master", help="Spark master, for example local[8]")
     args = parser.parse_args(argv)
-    read_report_folder(build_session(master=args.master), args.folder).show(args.show, truncate=False)
+    rows = read_report_folder(build_session(master=args.master), args.folder)
+    if args.csv:
+        export_csv(rows, "key", "value", args.csv)
+    else:
+        rows.show(args.show, truncate=False)
 
 
 def main(argv: list[str] | None = None) -> None:
     argv = sys.argv[1:] if argv is None else argv
-    on_files = {"write-report": write_report, "read-report": read_report}
+    on_files = {"write-report": write_report, "publish-reports": publish_reports, "read-report": read_report}
     if argv and argv[0] in on_files:
         on_files[argv[0]](argv[1:])
         return
