@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens import schema
 from staylens.operators import (
-    clusters, comparables, ingest, models, price_history, quality, quantiles, recovery, reports, sketches, snapshots,
+    clusters, comparables, current_table, ingest, models, price_history, quality, quantiles, recovery, reports, sketches, snapshots,
 )
 from staylens.plans import batch, results
 from staylens.sources import tables
@@ -206,9 +206,8 @@ def _dated(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_listing_state(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every snapshot, in date order, into a stored current-listings table."""
-    out = new_run_dir(spark, "latest_listing_state")
-    return snapshots.upsert_snapshots(spark, _dated(spark, root), out)
+    """Merge every snapshot into a stored current-listings table."""
+    return current_table.merge_snapshots(spark, _dated(spark, root), new_run_dir(spark, "latest_listing_state"))
 
 
 def listing_change_log(spark: SparkSession, root: str) -> DataFrame:

@@ -33,8 +33,8 @@ from staylens import schema as S
 from staylens.functions.parsing import non_empty, parse_price_int
 from staylens.operators import ingest as I
 from staylens.operators import snapshots as H
+from staylens.operators.current_table import merge_into_table, read_current_table
 from staylens.sources import published as P
-from staylens.sources import storage
 
 LATENESS_HOURS = 720
 
@@ -272,8 +272,8 @@ def start_upsert_current_listings(
 ) -> StreamingQuery:
     """Merge each batch of landed files into the current-listings table.
 
-    Batch ``n`` reads the newest table version and writes version ``n + 1``;
-    a replayed batch finds its version already written and skips it.  The
+    Batch ``n`` writes version ``n + 1``, only the buckets that it touches; a
+    replayed batch finds its version already written and skips it.  The
     merge keeps the newest snapshot per listing whatever the landing order.
     ``files`` is the landing log, or a function returning it, called per batch.
     """
@@ -282,19 +282,12 @@ def start_upsert_current_listings(
     load_files = files if callable(files) else (lambda: files)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        target = f"{table_dir}/version={batch_id + 1:08d}"
-        if storage.exists(spark, target):
-            return
-        version, current = H.latest_version(spark, table_dir)
         dated = H.dated_listings(I.accepted_listings(batch), load_files())
-        updates = H.state_rows(H.snapshot_states(dated))
-        merged = H.merge_listing_state(current, updates)
-        P.publish_once(spark, target, lambda path: merged.write.parquet(path))
+        merge_into_table(spark, H.state_rows(H.snapshot_states(dated)), table_dir, version=batch_id + 1)
 
     return _start(stream, out_dir, "upsert_current_listings", "append", sink, trigger)
 
 
 def read_current_listings(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest version of the table kept by ``start_upsert_current_listings``."""
-    _, table = H.latest_version(spark, f"{out_dir}/table")
-    return table.select(*H.STATE_COLUMNS)
+    return read_current_table(spark, f"{out_dir}/table")
