@@ -19,40 +19,56 @@ MIN_ASSIGNED = 12
 # Kinds in their order of report, with the pattern of each.
 STRONG = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{14,}", "hex": r"[0-9a-f]{16,}"}
 
-# Weak parts: who, with what, and where.
-WEAK = {
+# What makes up a credential, in the order in which a place in the text is tried.  A URL is one part with all
+# that it holds, and a token has digits, capitals and small letters, unlike a long word.
+PARTS = {
+    "endpoint": r"""(?:https?|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp)://[^\x20\x09-\x0D"'<>]{3,}[A-Za-z0-9/=_-]""",
     "identifier": r"""(?i:client_?id|account_?id|access_?key_?id|user_?name|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""",
-    "token": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/_-])",
-    "endpoint": r"(?:https?|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp)://[A-Za-z0-9.-]{4,}(?::[0-9]{2,5})?",
+    "assign": ASSIGN.replace("-]+)", f"-]{{{MIN_ASSIGNED},}})"),
+    "access": STRONG["access"],
+    "token": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}+={0,2}",
+    "hex": STRONG["hex"],
+}
+# What confirms each weak kind.  A plain hexadecimal string beside an address is often a commit or a checksum.
+COMPLEMENTS = {
+    "identifier": ["assign", "token", "hex"],
+    "token": ["identifier", "access", "endpoint"],
+    "endpoint": ["assign", "token"],
 }
-# What a token-like string must hold to be more than a long word or path.
-MIXED = ("[0-9]", "[A-Z]", "[a-z]")
 # Characters within which parts count as one credential.
 SCOPE = 200
 
 
-def match_spans(text: Column, pattern: str, kind: str) -> Column:
-    """All leftmost matches of a pattern as structs of start, kind, end and match; positions in code points.
-
-    The text between the matches gives their places.  ``pattern`` may not match the empty string.
-    """
+def _matches(text: Column, scan: int, pattern: str, kind) -> Column:
+    """All leftmost matches of a pattern, with the characters before each since the last one; ``kind`` names a match or is null."""
     ahead = F.transform(F.split(text, pattern, -1), lambda x: F.length(x))
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:string,end:int,match:string>>").alias("spans"))
+    pairs = F.arrays_zip(ahead.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
+    return F.transform(F.filter(pairs, lambda x: x["match"].isNotNull()), lambda x, place: F.struct(
+        F.lit(scan).alias("scan"), place.alias("place"), x["gap"].alias("gap"), F.length(x["match"]).alias("length"),
+        kind(x["match"]).alias("kind")))
 
-    def add(state: Column, x: Column) -> Column:
-        begin = state["at"] + x["gap"]
-        end = begin + F.length(x["match"])
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["match"].alias("match"))
-        return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
 
-    pairs = F.filter(F.arrays_zip(ahead.alias("gap"), found.alias("match")), lambda x: x["match"].isNotNull())
-    spans = F.aggregate(pairs, start, add, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(start["spans"])
+def _part_kind(match: Column) -> Column:
+    return F.coalesce(*(F.when(match.rlike(f"^(?:{pattern})"), kind) for kind, pattern in PARTS.items()))
 
 
-def _plain(spans: Column) -> Column:
-    return F.transform(spans, lambda s: F.struct(s["start"], F.array_position(F.array(*map(F.lit, [*STRONG, *WEAK])), s["kind"]).alias("rank"), s["end"], s["kind"].alias("kind")))
+def nearest_complements(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Adds ``distance``: characters from each weak part to the nearest one that confirms it, null without any.
+
+    ``parts`` holds start, end and kind; those with the same ``keys`` do not overlap.  They are sorted
+    once each way, and every part looks back at the last complement.
+    """
+    def look_back(order: Column, near: str, kinds: list[str]) -> Column:
+        over = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(F.when(F.col("kind").isin(kinds), F.col(near)), ignorenulls=True).over(over)
+
+    distances = [
+        F.when(F.col("kind") == kind, F.least(
+            F.col("start") - look_back(F.col("start"), "end", others),
+            look_back(F.col("start").desc(), "start", others) - F.col("end")))
+        for kind, others in COMPLEMENTS.items()
+    ]
+    return parts.withColumn("distance", F.coalesce(*distances))
 
 
 def _joined(spans: Column) -> Column:
@@ -60,55 +76,37 @@ def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(F.sort_array(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def linked_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
-    """Weak parts that complete a credential: ``row``, start, end, kind of those with complements within ``scope``.
-
-    ``parts`` holds row, start, end, kind and role.  A secret needs an identifier or
-    an endpoint near it, and those need a secret.  Each row's parts are sorted
-    once and every part looks at the nearest complement on either side.
-    """
-    order = Window.partitionBy("row").orderBy("start", "end", "kind")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    after = order.rowsBetween(1, Window.unboundedFollowing)
-    secret = F.col("role") == "secret"
-
-    def near(role: Column) -> Column:
-        gap_before = F.col("start") - F.max(F.when(role, F.col("end"))).over(before)
-        gap_after = F.min(F.when(role, F.col("start"))).over(after) - F.col("end")
-        return F.least(gap_before, gap_after)  # ignores nulls
-
-    found = parts.withColumn("gap", F.when(secret, near(~secret)).otherwise(near(secret)))
-    return found.where(F.col("gap") <= scope)
-
-
 def find_credentials(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     """Secrets of every whole text, one row per input row.
 
     Returns doc_id, n_assign, n_access, n_hex, strong (``kind:start:end`` of these,
     comma-joined by start, then kind) and spans (the same with confirmed weak parts).
     Null and empty texts have none; repeated rows and null ids are judged one by
-    one; other columns are left out.
+    one; other columns are left out.  Time grows with the length of a text and its matches, however many.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"))
-    strong = {k: match_spans(F.col("text"), p, k) for k, p in STRONG.items()}
-    strong["assign"] = F.filter(
-        strong["assign"], lambda s: F.length(F.regexp_extract(s["match"], ASSIGN, 1)) >= MIN_ASSIGNED)
-    weak = {k: match_spans(F.col("text"), p, k) for k, p in WEAK.items()}
-    weak["token"] = F.filter(weak["token"], lambda s: s["match"].rlike(MIXED[0]) & s["match"].rlike(MIXED[1]) & s["match"].rlike(MIXED[2]))
-    counts = [F.size(k).cast("long").alias(f"n_{k}") for k in STRONG]
+    scans = [_matches(text, i, pattern, lambda m, kind=kind: F.lit(kind)) for i, (kind, pattern) in enumerate(STRONG.items())]
+    scans[0] = _matches(text, 0, ASSIGN, lambda m: F.when(F.length(F.regexp_extract(m, ASSIGN, 1)) >= MIN_ASSIGNED, "assign"))
+    scans.append(_matches(text, len(STRONG), "|".join(PARTS.values()), _part_kind))
     # Row numbers are stored with the rows, so every later step sees the same ones.
-    rows = rows.select("doc_id", *(_plain(v).alias(k) for k, v in strong.items()), _plain(F.concat(*weak.values())).alias("weak"))
-    rows = materialize(rows.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", *counts, F.concat(*STRONG).alias("strong"), "weak"))
-    parts = rows.where(F.size("weak") > 0).select("row", F.explode(F.concat("strong", "weak")).alias("p")).select("row", "p.*")
-    role = F.when(F.col("kind").isin("access", "identifier", "endpoint"), "other").otherwise("secret")
-    linked = linked_parts(parts.withColumn("role", role), scope).where(F.col("kind").isin(*WEAK))
-    more = linked.groupBy("row").agg(F.collect_list(F.struct("start", "rank", "end", "kind")).alias("more"))
-    strong_only = F.col("strong")
-    every = F.when(F.col("more").isNull(), strong_only).otherwise(F.concat("strong", "more"))
-    return rows.join(more, "row", "left").select(
-        "doc_id", *(f"n_{k}" for k in STRONG), _joined(strong_only).alias("strong"), _joined(every).alias("spans"))
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.concat(*scans).alias("found")))
+
+    # All that follows stays where one shuffle by row puts it.
+    found = rows.select("row", F.inline("found")).repartition("row")
+    so_far = Window.partitionBy("row", "scan").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    found = found.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
+    found = found.withColumn("start", F.col("end") - F.col("length")).where("kind is not null")
+    found = nearest_complements(found, ["row", "scan"])
+    strong = F.col("scan") < len(STRONG)
+    rank = F.array_position(F.array(*map(F.lit, [*STRONG, *COMPLEMENTS])), F.col("kind"))
+    span = F.struct("start", rank.alias("rank"), "end", "kind")
+    linked = ~strong & (F.col("distance") <= scope)
+    per_row = found.where(strong | linked).groupBy("row").agg(
+        *(F.count_if(strong & (F.col("kind") == k)).alias(f"n_{k}") for k in STRONG),
+        _joined(F.collect_list(F.when(strong, span))).alias("strong"), _joined(F.collect_list(span)).alias("spans"))
+    return rows.select("row", "doc_id").join(per_row, "row", "left").select(
+        "doc_id", *(F.coalesce(f"n_{k}", F.lit(0)).cast("long").alias(f"n_{k}") for k in STRONG),
+        *(F.coalesce(c, F.lit("")).alias(c) for c in ("strong", "spans")))
 
 
 def credential_digests(docs: DataFrame) -> DataFrame:
