@@ -2,7 +2,7 @@
 
 A rolling hash of a few bytes sets chunk boundaries by content, so an edit
 moves only the boundaries near it.  Each chunk adds one character to the
-signature.  A fingerprint reads ``size:signature:signature``, the second one at
+signature, and the last of 64 characters covers all that is left.  A fingerprint reads ``size:signature:signature``, the second one at
 twice the block size; two fingerprints are compared by edit distance where
 their block sizes match.
 """
@@ -21,6 +21,8 @@ MIN_BLOCK = 3
 ALPHABET = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", dtype=np.uint8)
 # Signatures without this many characters in common in one place count as unlike.
 COMMON_RUN = 4
+# Text that one task compares with its next documents, about.
+RANGE_BYTES = 32 * 1024 * 1024
 
 # A random number for each byte value, the same on every machine.
 _BYTES = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
@@ -29,7 +31,7 @@ _ODD = np.uint32(2654435761)
 
 def _signature(rolling: np.ndarray, block: int) -> str:
     cuts = np.flatnonzero(rolling % np.uint32(block) == block - 1) + 1
-    starts = np.concatenate([[0], cuts[cuts < len(rolling)]])
+    starts = np.concatenate([[0], cuts[cuts < len(rolling)]])[:SIGNATURE]
     # The rolling values depend on the order of bytes, so their mixed sum does too.
     mixed = (rolling ^ (rolling >> np.uint32(15))) * _ODD
     return ALPHABET[np.add.reduceat(mixed, starts, dtype=np.uint32) >> np.uint32(26)].tobytes().decode()
@@ -84,36 +86,36 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, fingerprint string")
 
 
-def _neighbours(docs: DataFrame) -> DataFrame:
+def _neighbours(docs: DataFrame, range_bytes: int) -> DataFrame:
     """doc_id, text, part and guest: documents in ranges of ids, each range ending with the next range's first.
 
-    Ranges are sorted by part, guest, doc_id and text within partitions.  Their bounds
-    are ids that exist, so the first document of a range is known without a second pass
+    A range is one partition of about ``range_bytes`` of text, sorted by guest, doc_id and text.
+    Bounds are ids that exist, so the first document of a range is known without a second pass
     over the texts.  Null ids come before all others.
     """
     spark = docs.sparkSession
     lowest = -(2**63)
     docs = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(lowest)).alias("place"), "text")
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shares = [i / ranges for i in range(ranges)]
-    # As many values as there are partitions, whatever the number of documents.
-    found = docs.agg(F.min("place"), F.percentile_approx("place", shares, 100 * ranges)).first()
-    bounds = np.unique(np.array([found[0] or 0, *(found[1] or [])], dtype=np.int64))
-
-    @F.pandas_udf("int")
-    def part(place: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(bounds, place.to_numpy(), side="right") - 1)
-
-    docs = docs.withColumn("part", part("place"))
-    own = F.struct(F.col("part").alias("part"), F.lit(False).alias("guest"))
-    before = F.struct(F.pmod(F.col("part") - 1, F.lit(len(bounds))).alias("part"), F.lit(True).alias("guest"))
-    first = F.col("place").isin([int(b) for b in bounds])
-    rows = docs.withColumn("seat", F.explode(F.when(first, F.array(own, before)).otherwise(F.array(own))))
-    return rows.select("doc_id", "text", "seat.part", "seat.guest", "place").repartition(ranges, "part").sortWithinPartitions(
-        "part", "guest", "place", "text").drop("place")
-
-
-def compare_with_next(docs: DataFrame) -> DataFrame:
+    size, least = docs.agg(F.sum(F.octet_length("text")), F.min("place")).first()
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (size or 0) // range_bytes + 1)
+    # As many values as there are ranges, whatever the number of documents.
+    shares = docs.agg(F.percentile_approx("place", [i / ranges for i in range(ranges)], 100 * ranges)).first()[0]
+    bounds = np.unique(np.array([least or 0, *(shares or [])], dtype=np.int64))
+
+    @F.pandas_udf("part int, first boolean")
+    def seat(place: pd.Series) -> pd.DataFrame:
+        part = np.searchsorted(bounds, place.to_numpy(), side="right") - 1
+        return pd.DataFrame({"part": part, "first": bounds[part] == place.to_numpy()})
+
+    docs = docs.withColumn("at", seat("place"))
+    own = F.struct(F.col("at.part").alias("part"), F.lit(False).alias("guest"))
+    before = F.struct(F.pmod(F.col("at.part") - 1, F.lit(len(bounds))).alias("part"), F.lit(True).alias("guest"))
+    rows = docs.withColumn("seat", F.explode(F.when(F.col("at.first"), F.array(own, before)).otherwise(F.array(own))))
+    rows = rows.select("doc_id", "text", "seat.part", "seat.guest", "place").repartitionById(len(bounds), F.col("part"))
+    return rows.sortWithinPartitions("guest", "place", "text").drop("place")
+
+
+def compare_with_next(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """How fingerprints react to edits: each document against an edited copy and against the next document.
 
     The edited copy has its last half (rounded down) replaced by as many characters
@@ -121,7 +123,8 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     the first follows the last.  Returns doc_id, n_chars, edited_sha256, fingerprint,
     edited_fingerprint, near_edited and near_next (likeness from 0 to 1), one row per
     input row.  Null texts count as empty, rows of one id follow each other by text,
-    null ids come first, and other columns are left out.
+    null ids come first, and other columns are left out.  A text of any length has signatures
+    of at most 64 characters.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +148,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
 
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "next_fingerprint"]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    marks = _neighbours(docs).mapInArrow(
+    marks = _neighbours(docs, range_bytes).mapInArrow(
         run, f"doc_id {kind}, n_chars long, " + ", ".join(f"{n} string" for n in names[2:]))
     return marks.select(
         *names[:5], likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),

@@ -107,6 +107,22 @@ def test_fingerprints_of_edited_and_next_documents(make_docs, odd_texts):
     assert compare_with_next(make_docs(["only one"])).first().near_next == 1
 
 
+def test_signatures_stay_short():
+    # A made-up text with a boundary at nearly every character, and ordinary ones.
+    rng = random.Random(12)
+    texts = ["6D" * 50_000, *(prose(rng, rng.randrange(10, 3000)) for _ in range(50)), *(x * 20_000 for x in ("ab", "0", "é", "xyz "))]
+    for text in texts:
+        size, *signatures = fingerprint(text).split(":")
+        assert int(size) * 64 >= len(text.encode()) and all(1 <= len(s) <= 64 for s in signatures)
+
+
+def test_next_documents_across_many_ranges(make_docs):
+    rng = random.Random(13)
+    texts = [prose(rng, 40) for _ in range(300)]
+    wide, narrow = (compare_with_next(make_docs(texts), size).orderBy("doc_id") for size in (10**9, 2000))
+    assert wide.collect() == narrow.collect()
+
+
 def test_repeated_and_null_ids_keep_their_rows(spark, make_docs):
     docs = make_docs(["a b c", "d e f"]).union(make_docs(["a b c", "x"])).union(
         spark.createDataFrame([(None, "null id", "en", "s", 1)] * 2, make_docs([]).schema))
