@@ -5,7 +5,8 @@ whole, by paragraph and by line, and joined to the same units of the messages th
 wrote them.  Each unit is hashed alone and together with the quotes below it, level
 by level, so deeper quotes tell apart threads in which the same words were written.
 Following parents gives the conversation and the place of each reply in it.  The
-conversations hold every message's own words only.
+conversations hold every message's own words only, without the lines that mail programs
+put above a quote to name its writer.
 """
 
 from __future__ import annotations
@@ -23,6 +24,12 @@ from staylens.operators.joins import Intermediates
 
 _MARKS = re.compile(r"(?:[ \t]*> ?)*")
 _SPACE = " \t\n\x0b\f\r"
+# Lines that name the writer of the quote below them, as mail programs put it in several languages.
+_WRITER = re.compile(
+    r"(?:\b(?:wrote|writes|a écrit|escribió|ha scritto|escreveu|napisał(?:\(a\))?|написала?|пишет)|\b(?:schrieb|schreef|skrev)\b[^:]*)\s*:\s*$")
+# How such a line begins, and the upper part of one that takes two lines.
+_OPENING = r"\s*(?:On|Am|Le|El|Il|Op|Em|Den|W dniu)\b"
+_WHOLE, _UPPER = re.compile(_OPENING), re.compile(_OPENING + r".*[0-9].*[^.!?:\s]\s*$")
 # A quoted unit: its key, how many deeper levels the key covers, its size class from large to small, its lines and its length.
 _UNIT = pa.struct([("key", pa.binary()), ("depth", pa.int32()), ("rank", pa.int32()), ("first", pa.int32()), ("last", pa.int32()), ("chars", pa.int32())])
 
@@ -32,7 +39,24 @@ Line = tuple[int, str]
 def _lines(text: str) -> list[Line]:
     """Level of quotation and content of each line."""
     marks = [(_MARKS.match(x)[0], x) for x in re.split("\r?\n", text)]
-    return [(m.count(">"), x[len(m):]) for m, x in marks]
+    return _without_writers([(m.count(">"), x[len(m):]) for m, x in marks])
+
+
+def _without_writers(lines: list[Line]) -> list[Line]:
+    """Without the line, or the two lines, that name the writer of the deeper quote right below."""
+    out: list[Line] = []
+    below = 0  # level of the next line with words
+    cut = None  # level of a removed line that began in the line above it
+    for depth, x in reversed(lines):
+        if below > depth and _WRITER.search(x):
+            cut = None if _WHOLE.match(x) else depth
+        elif cut == depth and _UPPER.match(x):
+            cut = None
+        else:
+            cut = None
+            below = depth if x.strip() else below
+            out.append((depth, x))
+    return out[::-1]
 
 
 def _normal(parts: list[str]) -> str:
@@ -44,15 +68,18 @@ def _key(*parts: bytes) -> bytes:
     return blake2b(b"\0".join(parts), digest_size=16).digest()
 
 
-def _contexts(lines: list[Line], level: int) -> list[bytes]:
-    """Keys of no context, of the quotes at ``level``, of those and the next deeper ones, and so on."""
+def _contexts(lines: list[Line], level: int) -> list[tuple[int, bytes]]:
+    """Keys of no context, of the quotes at ``level``, of those and the next deeper ones, and so on, each with its number of levels.
+
+    Beyond four levels only doubled numbers have a key, so a long thread doesn't multiply the keys of its lines.
+    """
     at, out = defaultdict(list), [b""]
     for depth, x in lines:
         if depth >= level and x.strip():
             at[depth].append(x)
     for depth in range(level, max(at, default=0) + 1):
         out.append(_key(out[-1], _normal(at[depth]).encode()))
-    return out
+    return [(n, key) for n, key in enumerate(out) if n < 4 or n & (n - 1) == 0]
 
 
 def _paragraphs(lines: list[Line], level: int) -> list[list[int]]:
@@ -71,7 +98,7 @@ def written_keys(lines: list[Line]) -> list[bytes]:
     paragraphs = _paragraphs(lines, 0)
     units = [[i for p in paragraphs for i in p], *paragraphs, *([i] for p in paragraphs for i in p)]
     texts = list(dict.fromkeys(_normal([lines[i][1] for i in u]).encode() for u in units if u))
-    return [_key(kind, c, t) for c in _contexts(lines, 1) for kind, some in ((b"whole", texts[:1]), (b"part", texts)) for t in some]
+    return [_key(kind, c, t) for _, c in _contexts(lines, 1) for kind, some in ((b"whole", texts[:1]), (b"part", texts)) for t in some]
 
 
 def quoted_units(lines: list[Line]) -> list[dict]:
@@ -84,12 +111,12 @@ def quoted_units(lines: list[Line]) -> list[dict]:
         passages[own[p[0]]].append(p)
     everywhere, out, seen = _contexts(lines, 2), [], set()
 
-    def add(rank: int, places: list[int], contexts: list[bytes]) -> None:
+    def add(rank: int, places: list[int], contexts: list[tuple[int, bytes]]) -> None:
         if tuple(places) in seen:
             return
         seen.add(tuple(places))
         text = _normal([lines[i][1] for i in places])
-        for depth, context in enumerate(contexts):
+        for depth, context in contexts:
             for part, kind in enumerate((b"whole", b"part")):
                 out.append({"key": _key(kind, context, text.encode()), "depth": depth, "rank": 2 * rank + part,
                             "first": places[0], "last": places[-1], "chars": len(text)})
@@ -148,7 +175,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     (without quotes).  A reply may quote all or part of what it answers, or several
     messages in turn; its parent is the one that most of its quotes point to.  Where one
     passage was written several times, an earlier message that quotes the same
-    context, to the deepest level known, is the parent, else the first that wrote it.
+    context, to the deepest level compared, is the parent, else the first that wrote it.
     A message that quotes nothing known starts a conversation.  Null texts count as
     empty; rows that repeat an id count once; rows without an id and other columns are left out.
     """

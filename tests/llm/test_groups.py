@@ -8,7 +8,7 @@ import numpy as np
 
 from staylens.llm.chunk_signatures import compare_with_next, fingerprint
 from staylens.llm.near_duplicates import drop_near_duplicates, estimate, near_duplicate_groups, sketch
-from staylens.llm.quoted_replies import link_quotations
+from staylens.llm.quoted_replies import _lines, link_quotations, quoted_units, written_keys
 from staylens.llm.shingles import shingle_set
 from tests.llm.conftest import prose
 
@@ -186,3 +186,49 @@ def test_deep_quotes_tell_threads_apart(spark):
             messages.append((k * 100 + i, text))
     rows = link_quotations(spark.createDataFrame(messages, "message_id long, text string")).collect()
     assert len(rows) == 100 and all((r.conversation_id, r.depth) == (r.message_id % 100, r.message_id // 100) for r in rows)
+
+
+def test_lines_that_name_a_writer_go(spark):
+    # Made-up messages as mail programs write them; the last two have a colon of their own.
+    first = "Can we meet on Monday?"
+    messages = [
+        (1, first), (2, f"On Monday, Ann wrote:\n{quote(first)}\n\nYes, at ten."),
+        (3, f"Fine.\n\nOn Tue, 2 Jan 2024 at 10:15, Bob Lee\n<bob@example.com> wrote:\n\n> Yes, at ten."),
+        (4, f"Am 02.01.2024 um 10:15 schrieb Ann Lee:\n> On Monday, Ann wrote:\n{quote(quote(first))}\n> Yes, at ten.\nGut."),
+        (5, f"I have two questions:\n{quote(first)}\nWhere?"), (6, "She wrote:\nnothing."),
+    ]
+    rows = link_quotations(spark.createDataFrame(messages, "message_id long, text string")).collect()
+    assert {r.message_id: (r.parent_id, r.text) for r in rows} == {
+        1: (None, first), 2: (1, "Yes, at ten."), 3: (2, "Fine."), 4: (2, "Gut."),
+        5: (1, "I have two questions:\nWhere?"), 6: (None, "She wrote:\nnothing.")}
+
+
+def test_random_threads_are_restored(spark):
+    # Made-up threads: every reply quotes all of what it answers, or one paragraph of it.
+    rng = random.Random(21)
+    own, full, parent = {}, {}, {}
+    for i in range(400):
+        own[i] = "\n\n".join(prose(rng, rng.randrange(3, 20)) for _ in range(rng.randrange(1, 4)))
+        parent[i] = rng.randrange(i) if i and rng.random() < 0.9 else None
+        if parent[i] is None:
+            full[i] = own[i]
+            continue
+        quoted = rng.choice([full[parent[i]], rng.choice(own[parent[i]].split("\n\n"))])
+        writer = rng.choice(["", "On 3 May 2024, somebody wrote:\n"])
+        full[i] = rng.choice([f"{writer}{quote(quoted)}\n\n{own[i]}", f"{own[i]}\n\n{writer}{quote(quoted)}"])
+    rows = link_quotations(spark.createDataFrame(list(full.items()), "message_id long, text string")).collect()
+
+    def top(i):
+        return i if parent[i] is None else top(parent[i])
+
+    assert {r.message_id: (r.parent_id, r.conversation_id, r.text) for r in rows} == {i: (parent[i], top(i), own[i].strip()) for i in own}
+
+
+def test_keys_grow_with_the_text():
+    # A made-up thread of 60 levels in one message.
+    def keys(lines_a_level):
+        text = "\n".join("> " * level + f"line {level} {i}" for level in range(60) for i in range(lines_a_level))
+        lines = _lines(text)
+        return len(written_keys(lines)) + len(quoted_units(lines))
+
+    assert keys(400) < 4 * keys(100) + 100 and keys(100) < 100 * 40
