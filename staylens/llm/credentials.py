@@ -35,17 +35,24 @@ COMPLEMENTS = {
     "token": ["identifier", "access", "endpoint"],
     "endpoint": ["assign", "token"],
 }
+# Every pair of complements has one of these, so a text without them has no links.
+ANCHORS = "|".join(PARTS[kind] for kind in ("endpoint", "identifier", "access"))
 # Characters within which parts count as one credential.
 SCOPE = 200
 
 
-def _matches(text: Column, scan: int, pattern: str, kind) -> Column:
-    """All leftmost matches of a pattern, with the characters before each since the last one; ``kind`` names a match or is null."""
+def _matches(text: Column, scan: int, pattern: str, kind, needs: str | None = None) -> Column:
+    """All leftmost matches of a pattern, with the characters before each since the last one; ``kind`` names a match or is null.
+
+    Only texts that hold ``needs`` (by default the pattern itself) are read for places.
+    """
     ahead = F.transform(F.split(text, pattern, -1), lambda x: F.length(x))
     pairs = F.arrays_zip(ahead.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-    return F.transform(F.filter(pairs, lambda x: x["match"].isNotNull()), lambda x, place: F.struct(
+    found = F.transform(F.filter(pairs, lambda x: x["match"].isNotNull()), lambda x, place: F.struct(
         F.lit(scan).alias("scan"), place.alias("place"), x["gap"].alias("gap"), F.length(x["match"]).alias("length"),
         kind(x["match"]).alias("kind")))
+    none = F.array().cast("array<struct<scan:int,place:int,gap:int,length:int,kind:string>>")
+    return F.when(text.rlike(needs or pattern), found).otherwise(none)
 
 
 def _part_kind(match: Column) -> Column:
@@ -87,7 +94,7 @@ def find_credentials(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     scans = [_matches(text, i, pattern, lambda m, kind=kind: F.lit(kind)) for i, (kind, pattern) in enumerate(STRONG.items())]
     scans[0] = _matches(text, 0, ASSIGN, lambda m: F.when(F.length(F.regexp_extract(m, ASSIGN, 1)) >= MIN_ASSIGNED, "assign"))
-    scans.append(_matches(text, len(STRONG), "|".join(PARTS.values()), _part_kind))
+    scans.append(_matches(text, len(STRONG), "|".join(PARTS.values()), _part_kind, ANCHORS))
     # Row numbers are stored with the rows, so every later step sees the same ones.
     rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.concat(*scans).alias("found")))
 
