@@ -222,6 +222,10 @@ def host_portfolio_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.host_portfolio_by_snapshot(_dated(spark, root))
 
 
+def host_turnover_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.host_turnover_by_snapshot(_dated(spark, root), tables.listing_files(spark, root))
+
+
 def duplicate_listing_ids(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.duplicate_listing_ids(tables.listing_lines(spark, root))
 
