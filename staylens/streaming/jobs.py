@@ -1,74 +1,36 @@
-"""Structured Streaming jobs over listing files as they land.
+"""Running reports and the current-listings table, kept up to date as listing files land.
 
-Source
-    A landing folder receives one Parquet file per delivered listing file,
-    holding that file's rows (source_file, line_no, line).  The file source
-    takes files in modification-time order, that is in landing order, and
-    its checkpointed file log never hands the same path out twice, so a
-    repeated delivery of a file (written to the same path) brings nothing
-    new.  ``maxFileAge`` is set beyond any redelivery delay so that log
-    entries are never aged out.
+Every job here follows the listings that ``ledger.start_ingest_listing_files`` stores, where
+each file counts once however often it is delivered.  Counts and sums are kept in
+Spark's state store; each batch publishes the whole report in a folder of its own, written
+once, so a batch that is run again after a stop leaves exactly one copy.  A job may be stopped
+at any point and started again on the same folders.
 
-Progress and restarts
-    Every job keeps its progress in a checkpoint folder.  Stateful jobs keep
-    their running counts and sums in Spark's state store; jobs that write
-    tables do so in ``foreachBatch`` and publish one folder per batch id,
-    written whole and never rewritten, so a batch replayed after a restart
-    leaves exactly one copy.  A job may be stopped at any point and started
-    again on the same folders.
-
-Each ``start_*`` function returns the running ``StreamingQuery``; the
-default trigger processes what has landed and stops (``availableNow``).
+Each ``start_*`` function returns the running ``StreamingQuery``; the default trigger
+handles what is there and stops (``availableNow``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens import schema as S
 from staylens.functions.parsing import non_empty, parse_price_int
-from staylens.operators import ingest as I
 from staylens.operators import snapshots as H
 from staylens.operators.current_table import merge_into_table, read_current_table
 from staylens.sources import published as P
-
-LATENESS_HOURS = 720
-
-# The landing log, or a function returning it (read again for every batch).
-LandingLog = DataFrame | Callable[[], DataFrame]
+from staylens.streaming.ledger import counted_listings
+from staylens.streaming.queries import start_query
 
 REPORT_SCHEMAS = {
     "count_listings_by_neighborhood": "neighborhood string, listing_count bigint",
     "average_price_by_room_type": "room_type string, avg_price double",
     "top_hosts": "host_name string, listing_count bigint, rank int",
-    "accepted_lines_by_snapshot": "snapshot_date date, accepted_lines bigint, late_lines bigint, closed boolean",
 }
 
 
-def listing_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Rows of landed listing files, one micro-batch per ``max_files_per_trigger`` files."""
-    return (
-        spark.readStream.schema(S.LISTING_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("maxFileAge", "36500d")
-        .parquet(landing_dir)
-    )
-
-
-def _start(df: DataFrame, out_dir: str, name: str, mode: str, sink, trigger: dict | None) -> StreamingQuery:
-    writer = (
-        df.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .queryName(f"{name}_{abs(hash(out_dir)) % 10**8}")
-        .foreachBatch(sink)
-    )
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
 def _report_publisher(out_dir: str, shape=None):
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = shape(batch) if shape else batch
@@ -77,46 +39,42 @@ def _report_publisher(out_dir: str, shape=None):
     return sink
 
 
-# Running reports ----------------------------------------------------------------
-
-
 def start_count_listings_by_neighborhood(
-    spark: SparkSession, landing_dir: str, out_dir: str, trigger: dict | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, ingest_dir: str, out_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep lines-per-neighborhood up to date; the full report is published after each batch."""
-    listings = I.accepted_listings(listing_file_stream(spark, landing_dir, max_files_per_trigger))
+    listings = counted_listings(spark, ingest_dir)
     counts = listings.where(non_empty("neighborhood")).groupBy("neighborhood").agg(
         F.count(F.lit(1)).alias("listing_count")
     )
-    return _start(counts, out_dir, "count_listings_by_neighborhood", "complete", _report_publisher(out_dir), trigger)
+    return start_query(counts, out_dir, "count_listings_by_neighborhood", "complete", _report_publisher(out_dir), trigger)
 
 
 def start_average_price_by_room_type(
-    spark: SparkSession, landing_dir: str, out_dir: str, trigger: dict | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, ingest_dir: str, out_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep the mean whole-number price per room type up to date from running sums and counts.
 
     An unreadable price in a kept line fails the stream.
     """
-    listings = I.accepted_listings(listing_file_stream(spark, landing_dir, max_files_per_trigger))
+    listings = counted_listings(spark, ingest_dir)
     priced = listings.where(non_empty("room_type")).select("room_type", parse_price_int("price").cast("long").alias("p"))
     sums = priced.groupBy("room_type").agg(F.sum("p").alias("price_sum"), F.count("p").alias("priced_lines"))
 
     def shape(batch: DataFrame) -> DataFrame:
         return batch.select("room_type", (F.col("price_sum") / F.col("priced_lines")).alias("avg_price"))
 
-    return _start(sums, out_dir, "average_price_by_room_type", "complete", _report_publisher(out_dir, shape), trigger)
+    return start_query(sums, out_dir, "average_price_by_room_type", "complete", _report_publisher(out_dir, shape), trigger)
 
 
 def start_top_hosts(
-    spark: SparkSession, landing_dir: str, out_dir: str, k: int = S.TOP_K, trigger: dict | None = None,
-    max_files_per_trigger: int = 1,
+    spark: SparkSession, ingest_dir: str, out_dir: str, k: int = S.TOP_K, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep counts for every host name and publish the top k after each batch."""
-    listings = I.accepted_listings(listing_file_stream(spark, landing_dir, max_files_per_trigger))
     order = [F.col("listing_count").desc(), F.col("host_name").asc()]
     top = (
-        listings.where(non_empty("host_name"))
+        counted_listings(spark, ingest_dir)
+        .where(non_empty("host_name"))
         .groupBy("host_name")
         .agg(F.count(F.lit(1)).alias("listing_count"))
         .orderBy(*order)
@@ -127,63 +85,7 @@ def start_top_hosts(
         # The batch holds the k ranked rows.
         return batch.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
-    return _start(top, out_dir, "top_hosts", "complete", _report_publisher(out_dir, shape), trigger)
-
-
-def lateness_deadline(snapshot_date: str, hours: int) -> F.Column:
-    """Midnight UTC starting the snapshot date, plus ``hours``; independent of the session time zone."""
-    return F.timestamp_seconds(F.unix_date(F.col(snapshot_date)).cast("long") * 86400 + hours * 3600)
-
-
-def file_landing(files: DataFrame) -> DataFrame:
-    """Per file: its snapshot date and first landing time."""
-    return files.groupBy("source_file").agg(
-        F.min("snapshot_date").alias("snapshot_date"), F.min("landed_at").alias("landed_at")
-    )
-
-
-def start_accepted_lines_by_snapshot(
-    spark: SparkSession,
-    landing_dir: str,
-    files: LandingLog,
-    out_dir: str,
-    lateness_hours: int = LATENESS_HOURS,
-    trigger: dict | None = None,
-    max_files_per_trigger: int = 1,
-) -> StreamingQuery:
-    """Count accepted lines per snapshot date, setting late files aside.
-
-    A file is on time when it first landed at most ``lateness_hours`` after
-    midnight (UTC) starting its snapshot date; the lines of late files are
-    counted apart and recorded, per file, in ``late_files/``.  A date is
-    closed once a file has landed beyond its lateness limit.  The rule
-    depends only on each file, so landing order never changes the counts.
-
-    The stream keeps one running count per file in its state.  ``files`` is
-    the landing log, or a function returning it; a function is called for
-    every batch, so a log that grows while the stream runs is read fresh.
-    """
-    stream = listing_file_stream(spark, landing_dir, max_files_per_trigger)
-    per_file = I.accepted_listings(stream).groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
-    load_files = files if callable(files) else (lambda: files)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        landing = file_landing(load_files())
-        deadline = lateness_deadline("snapshot_date", lateness_hours)
-        dated = batch.join(landing, "source_file").withColumn("late", F.col("landed_at") > deadline).persist()
-        late_files = dated.where("late").select("source_file", "snapshot_date", "landed_at", "lines")
-        P.publish_parquet(late_files, P.batch_folder(f"{out_dir}/late_files", batch_id))
-        # A single value: the latest landing time seen so far, in epoch microseconds.
-        newest = dated.agg(F.max(F.unix_micros("landed_at"))).first()[0]
-        per_date = dated.groupBy("snapshot_date").agg(
-            F.sum(F.when(~F.col("late"), F.col("lines")).otherwise(0)).cast("long").alias("accepted_lines"),
-            F.sum(F.when(F.col("late"), F.col("lines")).otherwise(0)).cast("long").alias("late_lines"),
-        )
-        closed = F.lit(newest) > F.unix_micros(deadline) if newest is not None else F.lit(False)
-        P.publish_parquet(per_date.withColumn("closed", closed), P.batch_folder(f"{out_dir}/published", batch_id))
-        dated.unpersist()
-
-    return _start(per_file, out_dir, "accepted_lines_by_snapshot", "complete", sink, trigger)
+    return start_query(top, out_dir, "top_hosts", "complete", _report_publisher(out_dir, shape), trigger)
 
 
 def read_published_report(spark: SparkSession, out_dir: str, report: str) -> DataFrame:
@@ -191,101 +93,23 @@ def read_published_report(spark: SparkSession, out_dir: str, report: str) -> Dat
     return P.read_latest_batch(spark, f"{out_dir}/published", REPORT_SCHEMAS[report])
 
 
-def read_late_files(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Files recorded as late by ``start_accepted_lines_by_snapshot`` (latest batch holds them all)."""
-    return P.read_latest_batch(
-        spark, f"{out_dir}/late_files", "source_file string, snapshot_date date, landed_at timestamp, lines bigint"
-    )
-
-
-def read_accepted_lines_by_snapshot(spark: SparkSession, out_dir: str, files: DataFrame) -> DataFrame:
-    """Accepted and late line counts for every snapshot date of the landing log."""
-    counts = read_published_report(spark, out_dir, "accepted_lines_by_snapshot")
-    dates = files.select("snapshot_date").distinct()
-    out = dates.join(counts, "snapshot_date", "left")
-    return out.select(
-        "snapshot_date",
-        F.coalesce(F.col("accepted_lines"), F.lit(0)).cast("long").alias("accepted_lines"),
-        F.coalesce(F.col("late_lines"), F.lit(0)).cast("long").alias("late_lines"),
-    )
-
-
-# Ingest and upsert ---------------------------------------------------------------------
-
-
-def start_ingest_listing_files(
-    spark: SparkSession, landing_dir: str, out_dir: str, trigger: dict | None = None, max_files_per_trigger: int = 1
-) -> StreamingQuery:
-    """Parse landed files and append accepted lines and rejects, each batch exactly once.
-
-    A line that an earlier batch stored is skipped, so a repeated delivery
-    under any name brings nothing new, while a file that lands in several parts
-    keeps them all.  Each batch publishes the full list of ingested file names;
-    stored lines are only read when a batch brings one of these files again.
-    """
-    stream = listing_file_stream(spark, landing_dir, max_files_per_trigger)
-    files_root = f"{out_dir}/files"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        earlier = [i for i in P.published_batches(spark, files_root) if i < batch_id]
-        lines = batch.dropDuplicates(["source_file", "line_no"])
-        seen = None
-        if earlier:
-            seen = spark.read.schema("source_file string").parquet(P.batch_folder(files_root, earlier[-1]))
-            again = lines.join(seen, "source_file", "left_semi").select("source_file").distinct()
-            if not again.isEmpty():
-                folders = [P.batch_folder(f"{out_dir}/{t}", i) for t in ("listings", "rejects") for i in earlier]
-                stored = spark.read.schema("source_file string, line_no bigint").parquet(*folders)
-                stored = stored.join(again, "source_file", "left_semi")
-                lines = lines.join(stored, ["source_file", "line_no"], "left_anti")
-        lines = lines.persist()
-        P.publish_parquet(I.accepted_listings(lines), P.batch_folder(f"{out_dir}/listings", batch_id))
-        P.publish_parquet(I.malformed_rows(lines), P.batch_folder(f"{out_dir}/rejects", batch_id))
-        names = lines.select("source_file").distinct()
-        if seen is not None:
-            names = names.unionByName(seen).distinct()
-        P.publish_parquet(names, P.batch_folder(files_root, batch_id))
-        lines.unpersist()
-
-    return _start(stream, out_dir, "ingest_listing_files", "append", sink, trigger)
-
-
-def read_ingested_listings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The listings table appended by ``start_ingest_listing_files``."""
-    return P.read_all_batches(spark, f"{out_dir}/listings", S.LISTINGS_DDL)
-
-
-def read_ingested_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The rejects table appended by ``start_ingest_listing_files``."""
-    return P.read_all_batches(
-        spark, f"{out_dir}/rejects", "source_file string, line_no bigint, line string, field_count int"
-    )
-
-
 def start_upsert_current_listings(
-    spark: SparkSession,
-    landing_dir: str,
-    files: LandingLog,
-    out_dir: str,
-    trigger: dict | None = None,
-    max_files_per_trigger: int = 1,
+    spark: SparkSession, ingest_dir: str, out_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Merge each batch of landed files into the current-listings table.
+    """Merge each batch of listings into the current-listings table.
 
     Batch ``n`` writes version ``n + 1``, only the buckets that it touches; a
     replayed batch finds its version already written and skips it.  The
     merge keeps the newest snapshot per listing whatever the landing order.
-    ``files`` is the landing log, or a function returning it, called per batch.
+    Files that were never logged have no snapshot date and stay out.
     """
-    stream = listing_file_stream(spark, landing_dir, max_files_per_trigger)
     table_dir = f"{out_dir}/table"
-    load_files = files if callable(files) else (lambda: files)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        dated = H.dated_listings(I.accepted_listings(batch), load_files())
+        dated = batch.where(F.col("snapshot_date").isNotNull())
         merge_into_table(spark, H.state_rows(H.snapshot_states(dated)), table_dir, version=batch_id + 1)
 
-    return _start(stream, out_dir, "upsert_current_listings", "append", sink, trigger)
+    return start_query(counted_listings(spark, ingest_dir), out_dir, "upsert_current_listings", "append", sink, trigger)
 
 
 def read_current_listings(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -1,107 +1,132 @@
-"""Streaming jobs over a landing folder the tests fill, across restarts and repeated deliveries."""
+"""Streaming jobs over deliveries that the tests make, across restarts, repeats and late files."""
 
-import os
+import datetime as dt
 
 from pyspark.sql import functions as F
 
 from staylens.operators import ingest as I
+from staylens.operators import report_parts as RP
 from staylens.operators import reports as R
+from staylens.operators import snapshots as H
+from staylens.sources import published, storage
 from staylens.streaming import jobs as SJ
+from staylens.streaming import ledger, snapshots
 from tests.fixtures import EDGE_CASE_FILE, file_rows
 
 SCHEMA = "source_file string, line_no bigint, line string"
+MAY, JUNE = dt.date(2025, 5, 1), dt.date(2025, 6, 1)
 
 
-def _local(path):
-    return path[len("file:"):] if path.startswith("file:") else path
+def _files():
+    lines = EDGE_CASE_FILE.split("\n")
+    # Two made-up listing files of the edge-case rows.
+    return file_rows("\n".join(lines[:12]), "listings/a.csv"), file_rows("\n".join([lines[0]] + lines[12:]), "listings/b.csv")
 
 
-def _land(spark, landing, name, rows, mtime):
-    """Write one delivered file into the landing folder with the given landing time."""
-    tmp = f"{landing}-tmp-{name}-{mtime}"
-    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(tmp)
-    part = [p for p in os.listdir(_local(tmp)) if p.startswith("part-")][0]
-    target = os.path.join(_local(landing), name)
-    os.makedirs(_local(landing), exist_ok=True)
-    with open(os.path.join(_local(tmp), part), "rb") as src, open(target, "wb") as dst:
-        dst.write(src.read())
-    os.utime(target, (mtime, mtime))
+def _deliver(spark, root, rows, source_file, landed_at, snapshot_date, name):
+    """Write the lines of a delivery under a path of their own and announce it; no rows means no path."""
+    path = None
+    if rows:
+        path = f"{root}/lines/{name}"
+        spark.createDataFrame(rows, SCHEMA).write.parquet(path)
+    row = [(source_file, landed_at, snapshot_date, path)]
+    spark.createDataFrame(row, ledger.DELIVERIES_DDL).coalesce(1).write.mode("append").parquet(f"{root}/deliveries")
 
 
-def _files(spark):
-    lines = EDGE_CASE_FILE.split("\n")
-    # Two made-up listing files of the edge-case rows.
-    first = file_rows("\n".join(lines[:12]), "listings/a.csv")
-    second = file_rows("\n".join([lines[0]] + lines[12:]), "listings/b.csv")
-    return first, second
-
-
-def test_running_report_survives_restart_and_redelivery(spark, scratch):
-    first, second = _files(spark)
-    landing, out = f"{scratch}/landing", f"{scratch}/out"
-    _land(spark, landing, "a.parquet", first, 1_000_000)
-    SJ.start_count_listings_by_neighborhood(spark, landing, out).awaitTermination()
-    # A restart after the second file lands, and the first file delivered again to its path.
-    _land(spark, landing, "b.parquet", second, 1_000_100)
-    _land(spark, landing, "a.parquet", first, 1_000_200)
-    SJ.start_count_listings_by_neighborhood(spark, landing, out).awaitTermination()
-    got = sorted(SJ.read_published_report(spark, out, "count_listings_by_neighborhood").collect())
-    lines = spark.createDataFrame(first + second, SCHEMA)
-    assert got == sorted(R.count_listings_by_neighborhood(I.accepted_listings(lines)).collect())
+def _ingest(spark, root):
+    ledger.start_ingest_listing_files(spark, f"{root}/deliveries", f"{root}/ingest").awaitTermination()
+    return f"{root}/ingest"
 
 
-def test_ingest_skips_a_file_delivered_under_another_name(spark, scratch):
-    first, second = _files(spark)
-    landing, out = f"{scratch}/landing", f"{scratch}/out"
-    _land(spark, landing, "a.parquet", first, 1_000_000)
-    _land(spark, landing, "b.parquet", second, 1_000_100)
-    SJ.start_ingest_listing_files(spark, landing, out).awaitTermination()
-    _land(spark, landing, "a-again.parquet", first, 1_000_200)
-    SJ.start_ingest_listing_files(spark, landing, out).awaitTermination()
-    lines = spark.createDataFrame(first + second, SCHEMA)
-    got = sorted(SJ.read_ingested_listings(spark, out).collect())
-    assert got == sorted(I.accepted_listings(lines).collect())
-    assert sorted(SJ.read_ingested_rejects(spark, out).collect()) == sorted(I.malformed_rows(lines).collect())
-
-
-def test_top_hosts_and_room_type_means_stream(spark, scratch):
-    first, second = _files(spark)
-    landing = f"{scratch}/landing"
-    _land(spark, landing, "a.parquet", first, 1_000_000)
-    _land(spark, landing, "b.parquet", second, 1_000_100)
-    SJ.start_top_hosts(spark, landing, f"{scratch}/top").awaitTermination()
-    SJ.start_average_price_by_room_type(spark, landing, f"{scratch}/rt").awaitTermination()
-    listings = I.accepted_listings(spark.createDataFrame(first + second, SCHEMA))
-    top = sorted(SJ.read_published_report(spark, f"{scratch}/top", "top_hosts").collect())
-    assert top == sorted(R.top_hosts_by_listings(listings).collect())
-    rt = {r.room_type: r.avg_price for r in SJ.read_published_report(spark, f"{scratch}/rt", "average_price_by_room_type").collect()}
-    assert rt == {r.room_type: r.avg_price for r in R.avg_price_by_room_type(listings).collect()}
-
-
-def test_late_files_and_upserts(spark, scratch):
-    first, second = _files(spark)
-    landing = f"{scratch}/landing"
-    day = 86_400
-    may = 1_746_057_600  # 2025-05-01T00:00:00Z
-    _land(spark, landing, "a.parquet", first, may + day)
-    _land(spark, landing, "b.parquet", second, may + 45 * day)
-    files = spark.createDataFrame(
-        [("listings/a.csv", "2025-05-01", may + day), ("listings/b.csv", "2025-05-01", may + 45 * day)],
-        "source_file string, d string, t long",
-    ).select("source_file", F.to_date("d").alias("snapshot_date"), F.timestamp_seconds("t").alias("landed_at"))
-    SJ.start_accepted_lines_by_snapshot(spark, landing, files, f"{scratch}/late").awaitTermination()
-    rows = SJ.read_accepted_lines_by_snapshot(spark, f"{scratch}/late", files).collect()
+def test_repeats_under_other_paths_change_nothing_across_restarts(spark, scratch):
+    first, second = _files()
+    out = f"{scratch}/counts"
+    _deliver(spark, scratch, first, "listings/a.csv", dt.datetime(2025, 5, 2), MAY, "a")
+    ingested = _ingest(spark, scratch)
+    SJ.start_count_listings_by_neighborhood(spark, ingested, out).awaitTermination()
+    _deliver(spark, scratch, first, "listings/a.csv", dt.datetime(2025, 5, 3), MAY, "a-again")
+    _deliver(spark, scratch, second, "listings/b.csv", None, None, "b")
+    _deliver(spark, scratch, None, "listings/empty.csv", dt.datetime(2025, 7, 1), MAY, "empty")
+    _ingest(spark, scratch)
+    SJ.start_count_listings_by_neighborhood(spark, ingested, out).awaitTermination()
+
     lines = spark.createDataFrame(first + second, SCHEMA)
-    a = I.accepted_listings(spark.createDataFrame(first, SCHEMA)).count()
-    b = I.accepted_listings(spark.createDataFrame(second, SCHEMA)).count()
-    assert [(r.accepted_lines, r.late_lines) for r in rows] == [(a, b)]
-    assert [r.source_file for r in SJ.read_late_files(spark, f"{scratch}/late").collect()] == ["listings/b.csv"]
+    listings = I.accepted_listings(lines)
+    a, b = (I.accepted_listings(spark.createDataFrame(rows, SCHEMA)).count() for rows in (first, second))
+    entries = ledger.read_delivery_ledger(spark, ingested)
+    got = {(r.source_file, r.delivery_no): (r.status, r.accepted_lines) for r in entries.collect()}
+    assert got == {
+        ("listings/a.csv", 1): ("on_time", a), ("listings/a.csv", 2): ("repeat", 0),
+        ("listings/b.csv", 1): ("unlogged", b), ("listings/empty.csv", 1): ("late", 0)}
+    assert sorted(ledger.read_ingested_listings(spark, ingested).collect()) == sorted(listings.collect())
+    assert sorted(ledger.read_ingested_rejects(spark, ingested).collect()) == sorted(I.malformed_rows(lines).collect())
+    counts = SJ.read_published_report(spark, out, "count_listings_by_neighborhood")
+    assert sorted(counts.collect()) == sorted(R.count_listings_by_neighborhood(listings).collect())
+
+    SJ.start_top_hosts(spark, ingested, f"{scratch}/top").awaitTermination()
+    top = SJ.read_published_report(spark, f"{scratch}/top", "top_hosts")
+    assert sorted(top.collect()) == sorted(R.top_hosts_by_listings(listings).collect())
+    SJ.start_average_price_by_room_type(spark, ingested, f"{scratch}/rooms").awaitTermination()
+    rooms = SJ.read_published_report(spark, f"{scratch}/rooms", "average_price_by_room_type")
+    assert dict(rooms.collect()) == dict(R.avg_price_by_room_type(listings).collect())
+
+
+def test_dates_close_once_and_late_files_stay_apart(spark, scratch):
+    first, second = _files()
+    out, lines_out = f"{scratch}/reports", f"{scratch}/accepted"
+
+    def run():
+        ingested = _ingest(spark, scratch)
+        snapshots.start_reports_by_snapshot(spark, ingested, out).awaitTermination()
+        snapshots.start_accepted_lines_by_snapshot(spark, ingested, lines_out).awaitTermination()
+        return ingested
+
+    def dates(table):
+        return {r[0] for r in published.read_all_batches(spark, f"{out}/{table}", "snapshot_date date").collect()}
+
+    _deliver(spark, scratch, first, "listings/a.csv", dt.datetime(2025, 5, 2), MAY, "a")
+    run()
+    assert dates("closed") == set()
+    june = [("listings/june.csv", n, line) for _, n, line in second]
+    _deliver(spark, scratch, june, "listings/june.csv", dt.datetime(2025, 6, 2), JUNE, "june")
+    run()
+    assert dates("closed") == {MAY}
+    closed = storage.list_names(spark, f"{out}/closed")
+    _deliver(spark, scratch, second, "listings/b.csv", dt.datetime(2025, 6, 20), MAY, "late")
+    ingested = run()
+    assert storage.list_names(spark, f"{out}/closed") == closed
+    state = published.read_latest_batch(spark, f"{out}/state", RP.PARTS_DDL)
+    assert {r.snapshot_date for r in state.collect()} == {JUNE}
+
+    on_time = I.accepted_listings(spark.createDataFrame(first + june, SCHEMA))
+    dated = on_time.withColumn("snapshot_date", F.when(F.col("source_file") == "listings/a.csv", F.lit(MAY)).otherwise(F.lit(JUNE)))
+    got = snapshots.read_reports_by_snapshot(spark, out)
+    assert sorted(got.collect()) == sorted(H.reports_by_snapshot(dated).select(got.columns).collect())
+    a, b = (I.accepted_listings(spark.createDataFrame(rows, SCHEMA)).count() for rows in (first, second))
+    got = snapshots.read_accepted_lines_by_snapshot(spark, ingested, lines_out)
+    assert sorted(map(tuple, got.collect())) == [(MAY, a, b), (JUNE, b, 0)]
+
+    SJ.start_upsert_current_listings(spark, ingested, f"{scratch}/upsert").awaitTermination()
+    dated = ledger.read_ingested_listings(spark, ingested).withColumn(
+        "snapshot_date", F.when(F.col("source_file") == "listings/june.csv", F.lit(JUNE)).otherwise(F.lit(MAY)))
+    want = H.latest_listing_state(dated)
+    assert sorted(SJ.read_current_listings(spark, f"{scratch}/upsert").collect()) == sorted(want.collect())
 
-    SJ.start_upsert_current_listings(spark, landing, files, f"{scratch}/upsert").awaitTermination()
-    from staylens.operators import snapshots as H
 
-    want = H.latest_listing_state(H.dated_listings(I.accepted_listings(lines), files))
-    assert sorted(SJ.read_current_listings(spark, f"{scratch}/upsert").collect()) == sorted(want.collect())
+def test_merged_parts_give_the_reports_of_all_listings(spark):
+    first, second = _files()
+    # A made-up price that the whole-number rule can't read, on one date only.
+    broken = [(s, n, line.replace(",120,1,0", ",99.5,1,0")) for s, n, line in second]
+    a, b, c = (
+        I.accepted_listings(spark.createDataFrame(rows, SCHEMA)).withColumn("snapshot_date", F.lit(day))
+        for rows, day in ((first, MAY), (second, MAY), (broken, JUNE)))
+    parts = RP.merge_parts(RP.report_parts(b).unionByName(RP.report_parts(a)).unionByName(RP.report_parts(c)))
+    got = RP.reports_from_parts(parts)
+    want = H.reports_by_snapshot(a.unionByName(b).unionByName(c)).select(got.columns)
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert {r.report for r in got.where(F.col("snapshot_date") == F.lit(JUNE)).collect()} == {
+        "avg_price_by_neighborhood", "count_listings_by_neighborhood", "top_hosts_by_listings"}
+    assert RP.reports_from_parts(RP.report_parts(a.limit(0))).collect() == []
 
 
 def test_lateness_deadline_ignores_the_session_time_zone(spark):
@@ -111,7 +136,7 @@ def test_lateness_deadline_ignores_the_session_time_zone(spark):
         seen = []
         for tz in ("UTC", "America/New_York", "Asia/Tokyo"):
             spark.conf.set("spark.sql.session.timeZone", tz)
-            seen.append(df.select(F.unix_seconds(SJ.lateness_deadline("snapshot_date", 720)).alias("s")).first().s)
+            seen.append(df.select(F.unix_seconds(ledger.lateness_deadline("snapshot_date", 720)).alias("s")).first().s)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert seen == [1_746_057_600 + 720 * 3600] * 3
