@@ -26,6 +26,8 @@ END_ID = 1
 
 # Expected documents in a group: enough small pieces to fill every gap, little enough for one task's memory.
 GROUP_DOCUMENTS = 4096
+# Expected characters in a group whose pieces carry their ids, which take about a byte a character.
+GROUP_CHARACTERS = 32_000_000
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,6 +100,7 @@ def pack_documents(
     end_id: int = END_ID,
     group_documents: int = GROUP_DOCUMENTS,
     with_ids: bool = False,
+    group_characters: int = GROUP_CHARACTERS,
 ) -> DataFrame:
     """Pack every document's tokens, each document ended by ``end_id``, into sequences.
 
@@ -106,10 +109,15 @@ def pack_documents(
     sequence_id and offset (position in its sequence, without gaps from 0), and
     the piece's ``ids`` if asked for.  Null and empty texts hold just the end id.
     Rows are packed one by one, so repeated rows and null ids are kept as they
-    are; other columns are left out; an empty table gives no rows.
+    are; other columns are left out; an empty table gives no rows.  With ids, long
+    texts make for groups of fewer documents, so that a group stays small enough for one task.
     """
     docs = docs.select("doc_id", "text")
-    groups = -(-max(docs.count(), 1) // group_documents)
+    if with_ids:
+        size = docs.agg(F.count(F.lit(1)).alias("documents"), F.sum(F.length("text")).alias("characters")).first()
+        groups = max(-(-size.documents // group_documents), -(-(size.characters or 0) // group_characters), 1)
+    else:
+        groups = -(-max(docs.count(), 1) // group_documents)
     kind = docs.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long"
     ids = ", ids array<int>" if with_ids else ""
