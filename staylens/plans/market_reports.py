@@ -12,12 +12,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens import schema as S
 from staylens.operators.ingest import accepted_listings
-from staylens.operators.joins import Intermediates
+from staylens.operators.joins import Intermediates, join_small
 from staylens.plans.batch import REPORT_SPECS, write_report
-from staylens.plans.results import read_report_folder
+from staylens.plans.results import read_report_folder, read_report_folders
 from staylens.sources import storage
 from staylens.sources.report_folders import ReportFolderExists
 from staylens.sources.text_files import read_listing_text
@@ -89,3 +90,22 @@ def _first_line(error: Exception) -> str:
 def read_market_report(spark: SparkSession, root: str, path: str, report: str) -> DataFrame:
     """One report of one CSV file as key and value, read by name; no rows where it doesn't exist."""
     return read_report_folder(spark, report_folder(root, path, report))
+
+
+def read_market_reports(spark: SparkSession, root: str, paths: Iterable[str], reports: Iterable[str] = S.REPORTS) -> DataFrame:
+    """The named reports of many CSV files as path, report, key and value; no rows for those that don't exist.
+
+    One scan reads all folders, so a task reads many small reports and the plan doesn't grow with the files.
+    """
+    paths, reports = list(paths), list(reports)
+    folders = []
+    for path in paths:
+        held = set(storage.list_names(spark, report_folder(root, path, "").rstrip("/")))
+        folders += [report_folder(root, path, r) for r in reports if r in held]
+    # Part files lie at <root>/<file's name>/<report>/<part>; their URIs are percent-encoded, where a plus is a plus.
+    part = F.split("file_path", "/")
+    name = F.url_decode(F.replace(F.get(part, F.size(part) - 3), F.lit("+"), F.lit("%2B")))
+    rows = read_report_folders(spark, folders).select(
+        name.alias("name"), F.get(part, F.size(part) - 2).alias("report"), "key", "value")
+    names = spark.createDataFrame([(PurePosixPath(p).stem, p) for p in paths], "name string, path string")
+    return join_small(rows, names, "name", materialize_small=False).select("path", "report", "key", "value")

@@ -42,8 +42,23 @@ def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], "key string, value double")
         raise
+    return _decoded(lines)
+
+
+def read_report_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Decode many report folders in one scan into (file_path, key, value).
+
+    All folders must exist.  ``file_path`` is the URI of the part file that holds the row.
+    """
+    if not folders:
+        return spark.createDataFrame([], "file_path string, key string, value double")
+    lines = spark.read.option("pathGlobFilter", "part-*").option("lineSep", "\n").text(folders)
+    return _decoded(lines.select(F.col("_metadata.file_path").alias("file_path"), "value"), "file_path")
+
+
+def _decoded(lines: DataFrame, *keep: str) -> DataFrame:
     return lines.where(is_decodable_result_line("value")).select(
-        decode_result_key("value").alias("key"), decode_result_value("value").alias("value")
+        *keep, decode_result_key("value").alias("key"), decode_result_value("value").alias("value")
     )
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from staylens import schema as S
 from staylens.plans.market_reports import (
-    MarketReportsFailed, publish_market_reports, read_market_report, report_folder,
+    MarketReportsFailed, publish_market_reports, read_market_report, read_market_reports, report_folder,
 )
 from staylens.sources import storage
 from staylens.sources.report_folders import ReportFolderExists
@@ -41,3 +41,16 @@ def test_failures_are_named_and_made_up_later(spark, scratch):
     write_csv(spark, missing, line(1, "Mill", 10))
     folders = publish_market_reports(spark, [good, missing], root, resume=True)
     assert len(folders) == 10 and all(storage.is_complete(spark, f) for f in folders)
+
+
+def test_many_reports_are_read_back_in_one_scan(spark, scratch):
+    names = ["north + 1%20.csv", "süd.csv", "east.csv"]
+    paths = [write_csv(spark, f"{scratch}/csv/{n}", line(1, f"Dock {i}", 100 + i), line(2, "Hill", "99.5")) for i, n in enumerate(names)]
+    root = f"{scratch}/out"
+    with pytest.raises(MarketReportsFailed):  # two reports of each file refuse 99.5
+        publish_market_reports(spark, paths, root)
+    got = read_market_reports(spark, root, [*paths, f"{scratch}/csv/none.csv"])
+    want = [(p, r, *row) for p in paths for r in S.REPORTS for row in read_market_report(spark, root, p, r).collect()]
+    assert sorted(map(tuple, got.collect())) == sorted(want) and len(want) == 3 * 5
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    assert read_market_reports(spark, root, [f"{scratch}/csv/none.csv"]).collect() == []
