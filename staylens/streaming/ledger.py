@@ -20,13 +20,16 @@ again after a stop changes nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens import schema as S
 from staylens.operators import ingest as I
-from staylens.operators.joins import join_small
+from staylens.operators.joins import Intermediates
 from staylens.sources import published as P
 from staylens.streaming.queries import start_query
 
@@ -88,7 +91,9 @@ def start_ingest_listing_files(
         files = spark.createDataFrame([], _FILES_DDL)
         if earlier:
             files = spark.read.schema(_FILES_DDL).parquet(folder("files", earlier[-1]))
-        numbered = number_deliveries(batch, files, lateness_hours).persist()
+        # Stored, not cached: a cached table keeps a task for every shuffle partition in all that reads it.
+        store = Intermediates(spark)
+        numbered = store.put(number_deliveries(batch, files, lateness_hours))
         counted = numbered.where(F.col("status") != "repeat")
         # One path per new file of this batch, as many as the trigger lets in.
         paths = [r.path for r in counted.where(F.col("path").isNotNull()).select("path").collect()]
@@ -96,21 +101,29 @@ def start_ingest_listing_files(
         if paths:
             lines = spark.read.schema(S.LISTING_LINES_SCHEMA).parquet(*paths)
         dates = counted.select("source_file", "landed_at", "snapshot_date", "status")
-        P.publish_parquet(
-            join_small(I.accepted_listings(lines), dates, "source_file", materialize_small=False), folder("listings", batch_id))
-        P.publish_parquet(I.malformed_rows(lines), folder("rejects", batch_id))
-
-        stored = spark.read.schema(COUNTED_DDL).parquet(folder("listings", batch_id))
-        accepted = stored.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
-        lines_of = F.when(F.col("status") != "repeat", F.col("n"))
-        entries = numbered.join(accepted, "source_file", "left").select(
-            "source_file", "delivery_no", "landed_at", "snapshot_date", "status",
-            F.coalesce(lines_of, F.lit(0)).cast("long").alias("accepted_lines"))
-        P.publish_parquet(entries, folder("ledger", batch_id))
-        latest = numbered.select("source_file", F.col("delivery_no").alias("deliveries"))
-        known = files.unionByName(latest).groupBy("source_file").agg(F.max("deliveries").alias("deliveries"))
-        P.publish_parquet(known, folder("files", batch_id))
-        numbered.unpersist()
+
+        def publish_listings_and_ledger() -> None:
+            P.publish_parquet(I.accepted_listings(lines).join(dates, "source_file"), folder("listings", batch_id))
+            stored = spark.read.schema(COUNTED_DDL).parquet(folder("listings", batch_id))
+            accepted = stored.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
+            lines_of = F.when(F.col("status") != "repeat", F.col("n"))
+            entries = numbered.join(accepted, "source_file", "left").select(
+                "source_file", "delivery_no", "landed_at", "snapshot_date", "status",
+                F.coalesce(lines_of, F.lit(0)).cast("long").alias("accepted_lines"))
+            P.publish_parquet(entries, folder("ledger", batch_id))
+
+        def publish_rejects_and_files() -> None:
+            P.publish_parquet(I.malformed_rows(lines), folder("rejects", batch_id))
+            latest = numbered.select("source_file", F.col("delivery_no").alias("deliveries"))
+            known = files.unionByName(latest).groupBy("source_file").agg(F.max("deliveries").alias("deliveries"))
+            P.publish_parquet(known, folder("files", batch_id))
+
+        # A batch has few files, so its tables are written side by side.
+        with ThreadPoolExecutor(1) as pool:
+            others = pool.submit(inheritable_thread_target(spark)(publish_rejects_and_files))
+            publish_listings_and_ledger()
+            others.result()
+        store.drop(numbered)
 
     return start_query(stream, out_dir, "ingest_listing_files", "append", sink, trigger)
 

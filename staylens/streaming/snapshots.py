@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens.operators import report_parts as R
+from staylens.operators.joins import Intermediates
 from staylens.sources import published as P
 from staylens.sources.storage import remove_folder
 from staylens.streaming import ledger as L
@@ -50,7 +51,8 @@ def _closing_sink(
         on_time = parts(batch.where((F.col("status") == "on_time") & F.col("snapshot_date").isNotNull()))
         if earlier:
             on_time = on_time.unionByName(spark.read.schema(state_ddl).parquet(folder("state", earlier[-1])))
-        merged = merge(on_time).persist()
+        store = Intermediates(spark)
+        merged = store.put(merge(on_time))
         newest = batch.agg(F.max(F.unix_micros("landed_at"))).first()[0]
         limit = F.unix_micros(L.lateness_deadline("snapshot_date", lateness_hours))
         over = limit < F.lit(newest) if newest is not None else F.lit(False)
@@ -60,7 +62,7 @@ def _closing_sink(
         P.publish_parquet(finish(merged.where(~over)), folder("published", batch_id))
         if P.publish_parquet(merged.where(~over), folder("state", batch_id)):
             written.append(folder("state", batch_id))
-        merged.unpersist()
+        store.drop(merged)
         while len(written) > 2:
             remove_folder(spark, written.pop(0))
 

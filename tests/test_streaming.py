@@ -71,6 +71,28 @@ def test_repeats_under_other_paths_change_nothing_across_restarts(spark, scratch
     assert dict(rooms.collect()) == dict(R.avg_price_by_room_type(listings).collect())
 
 
+def test_small_batches_run_few_tasks_however_many_shuffle_partitions_there_are(spark, scratch):
+    first, _ = _files()
+    _deliver(spark, scratch, first, "listings/a.csv", dt.datetime(2025, 5, 2), MAY, "a")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    tracker = spark.sparkContext.statusTracker()
+
+    def tasks(query):
+        query.awaitTermination()
+        jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(str(query.runId))]
+        stages = [tracker.getStageInfo(i) for j in jobs for i in j.stageIds]
+        return [s.numCompletedTasks for s in stages if s]
+
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "150")
+        ingest = tasks(ledger.start_ingest_listing_files(spark, f"{scratch}/deliveries", f"{scratch}/ingest"))
+        closing = tasks(snapshots.start_accepted_lines_by_snapshot(spark, f"{scratch}/ingest", f"{scratch}/accepted"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(ingest) > 5 and max(ingest) < 150
+    assert len(closing) > 2 and max(closing) < 150
+
+
 def test_dates_close_once_and_late_files_stay_apart(spark, scratch):
     first, second = _files()
     out, lines_out = f"{scratch}/reports", f"{scratch}/accepted"
