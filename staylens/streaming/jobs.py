@@ -106,8 +106,9 @@ def start_upsert_current_listings(
     table_dir = f"{out_dir}/table"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.where(F.col("snapshot_date").isNotNull())
-        merge_into_table(spark, H.state_rows(H.snapshot_states(dated)), table_dir, version=batch_id + 1)
+        dated = batch.where(F.col("snapshot_date").isNotNull() & non_empty("id"))
+        # The merge picks the newest line of a listing itself, so lines go in as they are.
+        merge_into_table(spark, H.state_rows(dated.withColumnRenamed("id", "listing_id")), table_dir, version=batch_id + 1)
 
     return start_query(counted_listings(spark, ingest_dir), out_dir, "upsert_current_listings", "append", sink, trigger)
 
