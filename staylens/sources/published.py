@@ -53,6 +53,13 @@ def published_batches(spark: SparkSession, root: str) -> list[int]:
     )
 
 
+def batch_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
+    """The newest batch published before ``batch_id``; as a rule the one before it, found without listing all others."""
+    if batch_id == 0 or storage.exists(spark, batch_folder(root, batch_id - 1)):
+        return batch_id - 1 if batch_id else None
+    return max((i for i in published_batches(spark, root) if i < batch_id), default=None)
+
+
 def read_latest_batch(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The most recently published batch folder under ``root``; empty if none."""
     ids = published_batches(spark, root)

@@ -29,7 +29,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylens import schema as S
 from staylens.operators import ingest as I
-from staylens.operators.joins import Intermediates
 from staylens.sources import published as P
 from staylens.streaming.queries import start_query
 
@@ -55,16 +54,30 @@ def number_deliveries(deliveries: DataFrame, files: DataFrame, lateness_hours: i
     A file's new deliveries are numbered by landed_at, then snapshot_date.  Status is ``repeat`` for
     all but its first, else ``unlogged`` without a landing time, ``late`` beyond the lateness limit, or ``on_time``.
     """
-    order = Window.partitionBy("source_file").orderBy(F.asc_nulls_last("landed_at"), F.asc_nulls_last("snapshot_date"), "path")
-    number = F.coalesce("deliveries", F.lit(0)) + F.row_number().over(order)
+    # Stacked, not joined: Spark's driver would set aside memory pages for a lookup table in every batch.
+    stacked = deliveries.withColumn("deliveries", F.lit(None).cast("long")).unionByName(files, allowMissingColumns=True)
+    is_new, file = F.col("deliveries").isNull(), Window.partitionBy("source_file")
+    order = file.orderBy(is_new.desc(), F.asc_nulls_last("landed_at"), F.asc_nulls_last("snapshot_date"), "path")
+    number = F.coalesce(F.max("deliveries").over(file), F.lit(0)) + F.row_number().over(order)
     status = (
         F.when(F.col("delivery_no") > 1, "repeat")
         .when(F.col("landed_at").isNull(), "unlogged")
         .when(F.col("landed_at") > lateness_deadline("snapshot_date", lateness_hours), "late")
         .otherwise("on_time")
     )
-    known = deliveries.join(files, "source_file", "left")
-    return known.withColumn("delivery_no", number.cast("long")).drop("deliveries").withColumn("status", status)
+    numbered = stacked.withColumn("delivery_no", number.cast("long")).where(is_new)
+    return numbered.drop("deliveries").withColumn("status", status)
+
+
+def _add_dates(listings: DataFrame, counted: list[dict]) -> DataFrame:
+    """Listings of the given deliveries with landed_at, snapshot_date and status, looked up in a constant map."""
+    entries = []
+    for r in counted:
+        entries += [F.lit(r["source_file"]), F.struct(
+            F.lit(r["landed_at"]).cast("timestamp"), F.lit(r["snapshot_date"]).cast("date"), F.lit(r["status"]))]
+    dates = F.create_map(*entries).cast("map<string, struct<landed_at: timestamp, snapshot_date: date, status: string>>")
+    dated = listings.withColumn("_dates", F.element_at(dates, F.col("source_file"))).where(F.col("_dates").isNotNull())
+    return dated.select(*listings.columns, "_dates.*")
 
 
 def start_ingest_listing_files(
@@ -87,29 +100,30 @@ def start_ingest_listing_files(
         return P.batch_folder(f"{out_dir}/{table}", batch_id)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        earlier = [i for i in P.published_batches(spark, f"{out_dir}/files") if i < batch_id]
+        earlier = P.batch_before(spark, f"{out_dir}/files", batch_id)
         files = spark.createDataFrame([], _FILES_DDL)
-        if earlier:
-            files = spark.read.schema(_FILES_DDL).parquet(folder("files", earlier[-1]))
-        # Stored, not cached: a cached table keeps a task for every shuffle partition in all that reads it.
-        store = Intermediates(spark)
-        numbered = store.put(number_deliveries(batch, files, lateness_hours))
-        counted = numbered.where(F.col("status") != "repeat")
-        # One path per new file of this batch, as many as the trigger lets in.
-        paths = [r.path for r in counted.where(F.col("path").isNotNull()).select("path").collect()]
+        if earlier is not None:
+            files = spark.read.schema(_FILES_DDL).parquet(folder("files", earlier))
+        # The announcements of a batch are as few as the trigger lets in, and their paths are needed here.
+        # Held as rows, they cost no further job and no task for every shuffle partition.
+        names = [r.source_file for r in batch.select("source_file").collect()]
+        announced = number_deliveries(batch, files.where(F.col("source_file").isin(names)), lateness_hours).toArrow()
+        numbered = spark.createDataFrame(announced).coalesce(1)
+        counted = [r for r in announced.to_pylist() if r["status"] != "repeat"]
+        paths = [r["path"] for r in counted if r["path"] is not None]
         lines = spark.createDataFrame([], S.LISTING_LINES_SCHEMA)
         if paths:
             lines = spark.read.schema(S.LISTING_LINES_SCHEMA).parquet(*paths)
-        dates = counted.select("source_file", "landed_at", "snapshot_date", "status")
 
         def publish_listings_and_ledger() -> None:
-            P.publish_parquet(I.accepted_listings(lines).join(dates, "source_file"), folder("listings", batch_id))
+            P.publish_parquet(_add_dates(I.accepted_listings(lines), counted), folder("listings", batch_id))
             stored = spark.read.schema(COUNTED_DDL).parquet(folder("listings", batch_id))
-            accepted = stored.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
-            lines_of = F.when(F.col("status") != "repeat", F.col("n"))
-            entries = numbered.join(accepted, "source_file", "left").select(
-                "source_file", "delivery_no", "landed_at", "snapshot_date", "status",
-                F.coalesce(lines_of, F.lit(0)).cast("long").alias("accepted_lines"))
+            # The delivery that counts is the file's first.
+            accepted = stored.select(
+                "source_file", F.lit(1).alias("delivery_no"), "landed_at", "snapshot_date", "status", F.lit(1).alias("n"))
+            delivery = ["source_file", "delivery_no", "landed_at", "snapshot_date", "status"]
+            entries = numbered.select(*delivery, F.lit(0).alias("n")).unionByName(accepted).groupBy(*delivery).agg(
+                F.sum("n").alias("accepted_lines"))
             P.publish_parquet(entries, folder("ledger", batch_id))
 
         def publish_rejects_and_files() -> None:
@@ -123,7 +137,6 @@ def start_ingest_listing_files(
             others = pool.submit(inheritable_thread_target(spark)(publish_rejects_and_files))
             publish_listings_and_ledger()
             others.result()
-        store.drop(numbered)
 
     return start_query(stream, out_dir, "ingest_listing_files", "append", sink, trigger)
 

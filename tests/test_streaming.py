@@ -93,6 +93,26 @@ def test_small_batches_run_few_tasks_however_many_shuffle_partitions_there_are(s
     assert len(closing) > 2 and max(closing) < 150
 
 
+def test_a_batch_takes_only_what_is_known_of_its_own_files(spark, scratch):
+    first, _ = _files()
+    _deliver(spark, scratch, first, "listings/a.csv", dt.datetime(2025, 5, 2), MAY, "a")
+    ingested = _ingest(spark, scratch)
+    # Stands for the many files of a long-running ingest.
+    many = spark.range(200_000).selectExpr("concat('listings/old-', sha2(string(id), 256)) AS source_file", "1L AS deliveries")
+    many.write.mode("append").parquet(published.batch_folder(f"{ingested}/files", 0))
+    _deliver(spark, scratch, first, "listings/a.csv", dt.datetime(2025, 5, 3), MAY, "a-again")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1g")
+        spark.conf.set("spark.sql.maxBroadcastTableSize", "4m")
+        _ingest(spark, scratch)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    entries = ledger.read_delivery_ledger(spark, ingested).collect()
+    assert sorted((r.delivery_no, r.status) for r in entries) == [(1, "on_time"), (2, "repeat")]
+
+
 def test_dates_close_once_and_late_files_stay_apart(spark, scratch):
     first, second = _files()
     out, lines_out = f"{scratch}/reports", f"{scratch}/accepted"
