@@ -47,10 +47,10 @@ def _closing_sink(
         return P.batch_folder(f"{out_dir}/{table}", batch_id)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        earlier = [i for i in P.published_batches(spark, f"{out_dir}/state") if i < batch_id]
+        earlier = P.batch_before(spark, f"{out_dir}/state", batch_id)
         on_time = parts(batch.where((F.col("status") == "on_time") & F.col("snapshot_date").isNotNull()))
-        if earlier:
-            on_time = on_time.unionByName(spark.read.schema(state_ddl).parquet(folder("state", earlier[-1])))
+        if earlier is not None:
+            on_time = on_time.unionByName(spark.read.schema(state_ddl).parquet(folder("state", earlier)))
         store = Intermediates(spark)
         merged = store.put(merge(on_time))
         newest = batch.agg(F.max(F.unix_micros("landed_at"))).first()[0]

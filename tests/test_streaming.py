@@ -93,6 +93,24 @@ def test_small_batches_run_few_tasks_however_many_shuffle_partitions_there_are(s
     assert len(closing) > 2 and max(closing) < 150
 
 
+def test_a_batch_finds_the_one_before_without_listing_all(spark, scratch, monkeypatch):
+    def no_listing(*_):
+        raise AssertionError("all batches were listed")
+
+    first, _ = _files()
+    with monkeypatch.context() as patched:
+        patched.setattr(published, "published_batches", no_listing)
+        for day in (2, 3, 4):
+            _deliver(spark, scratch, first, "listings/a.csv", dt.datetime(2025, 5, day), MAY, f"a{day}")
+            snapshots.start_accepted_lines_by_snapshot(spark, _ingest(spark, scratch), f"{scratch}/accepted").awaitTermination()
+    entries = ledger.read_delivery_ledger(spark, f"{scratch}/ingest").collect()
+    assert sorted((r.delivery_no, r.status) for r in entries) == [(1, "on_time"), (2, "repeat"), (3, "repeat")]
+
+    for batch_id in (0, 4):
+        published.publish_parquet(spark.range(1), published.batch_folder(f"{scratch}/gaps", batch_id))
+    assert [published.batch_before(spark, f"{scratch}/gaps", i) for i in (0, 1, 3, 4, 5, 9)] == [None, 0, 0, 0, 4, 4]
+
+
 def test_a_batch_takes_only_what_is_known_of_its_own_files(spark, scratch):
     first, _ = _files()
     _deliver(spark, scratch, first, "listings/a.csv", dt.datetime(2025, 5, 2), MAY, "a")
