Current-listings stream: merge each batch without storing it again

Symptom: stream_upsert_current_listings copied every batch of listings, which the ingest had stored already, before it merged them.
Evidence: each arriving listing was read three times (copy, list of touched buckets, merge), first with all 21 columns.
Fix: the stream reads only dated listings and the columns that the table keeps, and the merge works on the batch itself. A batch job still stores its computed states once before it merges them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1356 -> 1129 s, shuffle 5.35 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.81 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5486 -> 4403 s, shuffle 32.17 -> 32.27 GB, spill 0.00 -> 0.00 GB, read 24.45 -> 17.07 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 705 -> 369 MB; with hot keys, at 1 GB of input CPU 1167 -> 1090 s, shuffle 5.35 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.80 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -44,8 +44,9 @@ def _read(spark: SparkSession, table_dir: str, written: dict[str, int]) -> DataF
 def merge_into_table(spark: SparkSession, updates: DataFrame, table_dir: str, version: int | None = None, buckets: int = BUCKETS) -> bool:
     """Merge rows in table shape into the stored table; False if ``version`` (by default the next) exists already.
 
-    ``updates`` may hold any number of snapshots and files at once.  The number of buckets is that
-    of the table's first merge.
+    ``updates`` may hold any number of snapshots and files at once.  They are read twice, once for their
+    buckets alone, so rows that are costly to make should be stored first.  The number of buckets is
+    that of the table's first merge.
     """
     latest, manifest = _latest(spark, table_dir)
     version = version or latest + 1
@@ -53,25 +54,24 @@ def merge_into_table(spark: SparkSession, updates: DataFrame, table_dir: str, ve
         return False
     buckets = manifest["buckets"] or buckets
     bucket: Column = F.pmod(F.xxhash64("listing_id"), F.lit(buckets)).cast("int")
-    store = Intermediates(spark)
-    updates = store.put(updates.withColumn("bucket", bucket))
-    touched = [str(r.bucket) for r in updates.select("bucket").distinct().collect()]  # one row per bucket
+    touched = [str(r.bucket) for r in updates.select(bucket.alias("bucket")).distinct().collect()]  # one row per bucket
     before = _read(spark, table_dir, {b: v for b, v in manifest["written"].items() if b in touched})
-    merged = merge_listing_state(before, updates.drop("bucket")).withColumn("bucket", bucket)
+    merged = merge_listing_state(before, updates).withColumn("bucket", bucket)
     manifest = {"buckets": buckets, "written": manifest["written"] | dict.fromkeys(touched, version)}
 
     def write(path: str) -> None:
         merged.repartition("bucket").write.partitionBy("bucket").parquet(path)
         storage.write_text_file(spark, f"{path}/{_MANIFEST}", json.dumps(manifest))
 
-    done = publish_once(spark, _folder(table_dir, version), write)
-    store.drop(updates)
-    return done
+    return publish_once(spark, _folder(table_dir, version), write)
 
 
 def merge_snapshots(spark: SparkSession, dated: DataFrame, table_dir: str) -> DataFrame:
     """Merge all dated listings, of however many snapshots, into the stored table at once; returns the table."""
-    merge_into_table(spark, state_rows(snapshot_states(dated)), table_dir)
+    store = Intermediates(spark)
+    states = store.put(state_rows(snapshot_states(dated)))
+    merge_into_table(spark, states, table_dir)
+    store.drop(states)
     return read_current_table(spark, table_dir)
 
 

@@ -104,13 +104,15 @@ def start_upsert_current_listings(
     Files that were never logged have no snapshot date and stay out.
     """
     table_dir = f"{out_dir}/table"
+    # A batch is read with all columns of its stream, so the stream has only those that the table keeps.
+    dated = counted_listings(spark, ingest_dir).where(F.col("snapshot_date").isNotNull() & non_empty("id"))
+    updates = H.state_rows(dated.withColumnRenamed("id", "listing_id"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.where(F.col("snapshot_date").isNotNull() & non_empty("id"))
         # The merge picks the newest line of a listing itself, so lines go in as they are.
-        merge_into_table(spark, H.state_rows(dated.withColumnRenamed("id", "listing_id")), table_dir, version=batch_id + 1)
+        merge_into_table(spark, batch, table_dir, version=batch_id + 1)
 
-    return start_query(counted_listings(spark, ingest_dir), out_dir, "upsert_current_listings", "append", sink, trigger)
+    return start_query(updates, out_dir, "upsert_current_listings", "append", sink, trigger)
 
 
 def read_current_listings(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from staylens.operators import ingest as I
 from staylens.operators import report_parts as RP
 from staylens.operators import reports as R
 from staylens.operators import snapshots as H
+from staylens.operators.current_table import merge_into_table
+from staylens.operators.joins import Intermediates
 from staylens.sources import published, storage
 from staylens.streaming import jobs as SJ
 from staylens.streaming import ledger, snapshots
@@ -173,6 +175,35 @@ def test_dates_close_once_and_late_files_stay_apart(spark, scratch):
     assert sorted(SJ.read_current_listings(spark, f"{scratch}/upsert").collect()) == sorted(want.collect())
 
 
+def test_current_listings_are_merged_from_the_stored_batch_in_the_columns_they_keep(spark, scratch, monkeypatch):
+    first, second = _files()
+    # Made-up lines: one listing twice in a file, one without an id, and a file without a date.
+    line = ",a,h1,Ann,Midtown,Center,40.1,-73.9,Private room,{},1,0,,,1,365"
+    odd = [("listings/odd.csv", n, f"{i}{line.format(price)}") for n, (i, price) in enumerate([("77", 10), ("77", 20), ("", 30)])]
+    _deliver(spark, scratch, first, "listings/a.csv", dt.datetime(2025, 5, 2), MAY, "a")
+    _deliver(spark, scratch, odd, "listings/odd.csv", dt.datetime(2025, 5, 2), MAY, "odd")
+    _deliver(spark, scratch, second, "listings/b.csv", None, None, "b")
+    ingested, plans = _ingest(spark, scratch), []
+
+    def merge(spark, updates, *args, **kwargs):
+        plans.append(updates._jdf.queryExecution().toString())
+        return merge_into_table(spark, updates, *args, **kwargs)
+
+    def no_copy(*_):
+        raise AssertionError("a stored batch was stored again")
+
+    monkeypatch.setattr(SJ, "merge_into_table", merge)
+    monkeypatch.setattr(Intermediates, "put", no_copy)
+    SJ.start_upsert_current_listings(spark, ingested, f"{scratch}/upsert").awaitTermination()
+    assert plans and not any("latitude" in plan for plan in plans)
+    monkeypatch.undo()
+
+    dated = ledger.read_ingested_listings(spark, ingested).where("source_file != 'listings/b.csv'").withColumn("snapshot_date", F.lit(MAY))
+    got = SJ.read_current_listings(spark, f"{scratch}/upsert")
+    assert sorted(got.collect()) == sorted(H.latest_listing_state(dated).collect())
+    assert [r.price for r in got.where("listing_id = '77'").collect()] == ["20"]
+
+
 def test_merged_parts_give_the_reports_of_all_listings(spark):
     first, second = _files()
     # A made-up price that the whole-number rule can't read, on one date only.
