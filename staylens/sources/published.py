@@ -42,6 +42,13 @@ def publish_parquet(df: DataFrame, folder: str) -> bool:
     return publish_once(df.sparkSession, folder, lambda path: df.write.parquet(path))
 
 
+def publish_written(df: DataFrame, written: str, folder: str) -> bool:
+    """Publish a folder that ``df`` was written to before, once; without that folder ``df`` is written now."""
+    spark = df.sparkSession
+    move = storage.exists(spark, written)
+    return publish_once(spark, folder, lambda path: storage.rename(spark, written, path) if move else df.write.parquet(path))
+
+
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id:012d}"
 

@@ -20,6 +20,7 @@ again after a stop changes nothing.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -30,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from staylens import schema as S
 from staylens.operators import ingest as I
 from staylens.sources import published as P
+from staylens.sources import storage
 from staylens.streaming.queries import start_query
 
 LATENESS_HOURS = 720
@@ -70,13 +72,17 @@ def number_deliveries(deliveries: DataFrame, files: DataFrame, lateness_hours: i
 
 
 def _add_dates(listings: DataFrame, counted: list[dict]) -> DataFrame:
-    """Listings of the given deliveries with landed_at, snapshot_date and status, looked up in a constant map."""
+    """Listings of the given deliveries with landed_at, snapshot_date and status, looked up in a constant map.
+
+    Malformed lines, the only ones with a ``line``, stay in whatever delivery they name.
+    """
     entries = []
     for r in counted:
         entries += [F.lit(r["source_file"]), F.struct(
             F.lit(r["landed_at"]).cast("timestamp"), F.lit(r["snapshot_date"]).cast("date"), F.lit(r["status"]))]
     dates = F.create_map(*entries).cast("map<string, struct<landed_at: timestamp, snapshot_date: date, status: string>>")
-    dated = listings.withColumn("_dates", F.element_at(dates, F.col("source_file"))).where(F.col("_dates").isNotNull())
+    dated = listings.withColumn("_dates", F.element_at(dates, F.col("source_file"))).where(
+        F.col("_dates").isNotNull() | F.col("line").isNotNull())
     return dated.select(*listings.columns, "_dates.*")
 
 
@@ -105,18 +111,28 @@ def start_ingest_listing_files(
         if earlier is not None:
             files = spark.read.schema(_FILES_DDL).parquet(folder("files", earlier))
         # The announcements of a batch are as few as the trigger lets in, and their paths are needed here.
-        # Held as rows, they cost no further job and no task for every shuffle partition.
-        names = [r.source_file for r in batch.select("source_file").collect()]
-        announced = number_deliveries(batch, files.where(F.col("source_file").isin(names)), lateness_hours).toArrow()
+        # Held as rows, they are read once and cost no further job and no task for every shuffle partition.
+        arrived = batch.toArrow()
+        names = arrived["source_file"].to_pylist()
+        announced = number_deliveries(
+            spark.createDataFrame(arrived), files.where(F.col("source_file").isin(names)), lateness_hours).toArrow()
         numbered = spark.createDataFrame(announced).coalesce(1)
         counted = [r for r in announced.to_pylist() if r["status"] != "repeat"]
         paths = [r["path"] for r in counted if r["path"] is not None]
-        lines = spark.createDataFrame([], S.LISTING_LINES_SCHEMA)
-        if paths:
-            lines = spark.read.schema(S.LISTING_LINES_SCHEMA).parquet(*paths)
-
-        def publish_listings_and_ledger() -> None:
-            P.publish_parquet(_add_dates(I.accepted_listings(lines), counted), folder("listings", batch_id))
+        parsed = f"{out_dir}/_parsed/{uuid.uuid4().hex}"
+
+        def publish_listings() -> None:
+            """Store listings and malformed lines in one pass over the delivered lines, and publish the listings."""
+            published = all(storage.exists(spark, folder(t, batch_id)) for t in ("listings", "rejects"))
+            if paths and not published:
+                # Both files of a task stay open; otherwise it would sort its lines to write one file after the other.
+                batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", 2)
+                lines = batch.sparkSession.read.schema(S.LISTING_LINES_SCHEMA).parquet(*paths)
+                both = _add_dates(I.accepted_listings(lines, with_malformed=True), counted)
+                both.withColumn("malformed", F.col("line").isNotNull()).write.partitionBy("malformed").parquet(parsed)
+            P.publish_written(spark.createDataFrame([], COUNTED_DDL), f"{parsed}/malformed=false", folder("listings", batch_id))
+
+        def publish_ledger() -> None:
             stored = spark.read.schema(COUNTED_DDL).parquet(folder("listings", batch_id))
             # The delivery that counts is the file's first.
             accepted = stored.select(
@@ -126,17 +142,29 @@ def start_ingest_listing_files(
                 F.sum("n").alias("accepted_lines"))
             P.publish_parquet(entries, folder("ledger", batch_id))
 
-        def publish_rejects_and_files() -> None:
+        def publish_rejects() -> None:
+            lines = spark.createDataFrame([], S.LISTING_LINES_SCHEMA)
+            if storage.exists(spark, f"{parsed}/malformed=true"):
+                lines = spark.read.schema(S.LISTING_LINES_SCHEMA).parquet(f"{parsed}/malformed=true")
             P.publish_parquet(I.malformed_rows(lines), folder("rejects", batch_id))
+
+        def publish_files() -> None:
             latest = numbered.select("source_file", F.col("delivery_no").alias("deliveries"))
             known = files.unionByName(latest).groupBy("source_file").agg(F.max("deliveries").alias("deliveries"))
             P.publish_parquet(known, folder("files", batch_id))
 
         # A batch has few files, so its tables are written side by side.
-        with ThreadPoolExecutor(1) as pool:
-            others = pool.submit(inheritable_thread_target(spark)(publish_rejects_and_files))
-            publish_listings_and_ledger()
-            others.result()
+        beside = inheritable_thread_target(spark)
+        try:
+            with ThreadPoolExecutor(1) as pool:
+                others = [pool.submit(beside(publish_files))]
+                publish_listings()
+                others.append(pool.submit(beside(publish_rejects)))
+                publish_ledger()
+                for other in others:
+                    other.result()
+        finally:
+            storage.remove_folder(spark, parsed)
 
     return start_query(stream, out_dir, "ingest_listing_files", "append", sink, trigger)
 

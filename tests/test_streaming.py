@@ -73,6 +73,40 @@ def test_repeats_under_other_paths_change_nothing_across_restarts(spark, scratch
     assert dict(rooms.collect()) == dict(R.avg_price_by_room_type(listings).collect())
 
 
+def test_delivered_lines_are_parsed_once_for_listings_and_rejects(spark, scratch, monkeypatch):
+    first, second = _files()
+    # Made-up rows: no text at all, a blank line, and lines that name no file or a file that wasn't announced.
+    accepted = next(line for _, _, line in first[1:] if I.accepted_listings(spark.createDataFrame([("f", 1, line)], SCHEMA)).count())
+    odd = [("listings/odd.csv", 1, None), ("listings/odd.csv", 2, ""), ("listings/odd.csv", 3, accepted), ("listings/odd.csv", 3, accepted),
+           (None, 4, "a,b"), (None, 5, accepted), ("listings/other.csv", 6, "a,b"), ("listings/other.csv", 7, accepted)]
+    batches = [
+        [("a", first), ("odd", odd)], [("b", second)],
+        [("rejects", [("listings/rejects.csv", 1, "a,b")])], [("listings", [("listings/listings.csv", 1, accepted)])],
+        [("empty", None)]]
+    given, malformed_rows = [], I.malformed_rows
+
+    def parse(lines):
+        given.append(lines.count())
+        return malformed_rows(lines)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(I, "malformed_rows", parse)
+        for number, files in enumerate(batches):
+            for name, rows in files:
+                _deliver(spark, scratch, rows, f"listings/{name}.csv", dt.datetime(2025, 5, 2), MAY, name)
+            ingested = _ingest(spark, scratch)
+            assert len(given) == number + 1
+
+    lines = spark.createDataFrame([row for files in batches for _, rows in files for row in rows or []], SCHEMA)
+    by_text = lambda rows: sorted(map(repr, rows))
+    listings = I.accepted_listings(lines).where("source_file != 'listings/other.csv'")
+    assert by_text(ledger.read_ingested_listings(spark, ingested).collect()) == by_text(listings.collect())
+    rejects = malformed_rows(lines).collect()
+    assert by_text(ledger.read_ingested_rejects(spark, ingested).collect()) == by_text(rejects)
+    assert sum(given) == len(rejects) > 4
+    assert storage.list_names(spark, f"{ingested}/_parsed") == []
+
+
 def test_small_batches_run_few_tasks_however_many_shuffle_partitions_there_are(spark, scratch):
     first, _ = _files()
     _deliver(spark, scratch, first, "listings/a.csv", dt.datetime(2025, 5, 2), MAY, "a")
