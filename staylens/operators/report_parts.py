Reports per snapshot date: read each batch of listings once

Symptom: stream_reports_by_snapshot read every batch twice with all 21 columns, once for its sums and once for the newest landing time.
Evidence: two stages of each batch scanned the same listings; the second one read 54,429 rows for a single number. Sums were added up in two aggregations, first of the batch and then with the earlier state.
Fix: the sums carry the newest landing time, batch and state are added up in one aggregation, and the stream has only the seven columns that the reports need. stream_accepted_lines_by_snapshot shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1184 -> 869 s, shuffle 2.62 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 1.95 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4822 -> 3361 s, shuffle 15.69 -> 15.69 GB, spill 0.00 -> 0.00 GB, read 23.82 -> 11.70 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1050 -> 797 s, shuffle 2.62 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 1.95 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -30,10 +30,14 @@ def _part(report: str, key: Column, price: Column | None = None, counted: Column
         units.cast("long").alias("units"), unreadable.cast("long").alias("unreadable"))
 
 
-def report_parts(dated: DataFrame) -> DataFrame:
-    """The parts of listings with a snapshot_date, in one pass and one shuffle."""
+def report_parts(dated: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The parts of listings with a snapshot_date, added to ``earlier`` parts, in one pass and one shuffle.
+
+    Listings with a landed_at pass on the newest one of each part.
+    """
+    landed = [c for c in dated.columns if c == "landed_at"]
     rows = dated.select(
-        "snapshot_date", "neighborhood", "room_type", "host_name", "price",
+        "snapshot_date", *landed, "neighborhood", "room_type", "host_name", "price",
         price_double_or_null("price").alias("decimal"), price_int_or_null("price").alias("whole"))
     parts = F.array(
         _part(S.AVG_PRICE_BY_NEIGHBORHOOD, F.col("neighborhood"), price=F.col("decimal")),
@@ -42,14 +46,16 @@ def report_parts(dated: DataFrame) -> DataFrame:
         _part(S.COUNT_BY_PRICE_RANGE, price_band("whole"), counted=F.col("whole")),
         _part(S.TOP_HOSTS, F.col("host_name")),
     )
-    flat = rows.select("snapshot_date", F.inline(parts))
+    flat = rows.select("snapshot_date", *landed, F.inline(parts))
     # A line without a band still tells that its price can't be read.
-    return merge_parts(flat.where((F.col("key") != "") | (F.col("report") == S.COUNT_BY_PRICE_RANGE)))
+    kept = flat.where((F.col("key") != "") | (F.col("report") == S.COUNT_BY_PRICE_RANGE))
+    return merge_parts(kept if earlier is None else kept.unionByName(earlier, allowMissingColumns=True))
 
 
 def merge_parts(parts: DataFrame) -> DataFrame:
-    """Add up the parts of the same date, report and key."""
-    return parts.groupBy(*_KEYS).agg(*[F.sum(c).alias(c) for c in ("amount", "units", "unreadable")])
+    """Add up the parts of the same date, report and key; of their landed_at, if they have one, the newest stays."""
+    landed = [F.max(c).alias(c) for c in parts.columns if c == "landed_at"]
+    return parts.groupBy(*_KEYS).agg(*[F.sum(c).alias(c) for c in ("amount", "units", "unreadable")], *landed)
 
 
 def reports_from_parts(parts: DataFrame, k: int = S.TOP_K) -> DataFrame:

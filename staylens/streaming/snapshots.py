@@ -31,14 +31,14 @@ def _closing_sink(
     spark: SparkSession,
     out_dir: str,
     state_ddl: str,
-    parts: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame], DataFrame],
+    add: Callable[[DataFrame, DataFrame | None], DataFrame],
     finish: Callable[[DataFrame], DataFrame],
     lateness_hours: int,
 ):
     """A batch function that adds on-time rows to the open dates and closes those whose time is over.
 
-    Rows carry landed_at, snapshot_date and status.  The state of the batch before is all that
+    Rows carry landed_at, snapshot_date and status.  ``add`` adds them to the state, if there is one, and
+    keeps the newest landed_at of what it adds up, so a batch is read once.  The state of the batch before is all that
     a replayed batch needs; older ones that this run wrote are removed.
     """
     written: list[str] = []
@@ -48,21 +48,22 @@ def _closing_sink(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         earlier = P.batch_before(spark, f"{out_dir}/state", batch_id)
-        on_time = parts(batch.where((F.col("status") == "on_time") & F.col("snapshot_date").isNotNull()))
-        if earlier is not None:
-            on_time = on_time.unionByName(spark.read.schema(state_ddl).parquet(folder("state", earlier)))
+        on_time = (F.col("status") == "on_time") & F.col("snapshot_date").isNotNull()
+        # All other rows only tell when they landed: they count for no date.
+        counted = [F.when(on_time, F.col(c)).alias(c) for c in batch.columns if c not in ("landed_at", "status")]
+        state = None if earlier is None else spark.read.schema(state_ddl).parquet(folder("state", earlier))
         store = Intermediates(spark)
-        merged = store.put(merge(on_time))
-        newest = batch.agg(F.max(F.unix_micros("landed_at"))).first()[0]
+        stored = store.put(add(batch.select("landed_at", *counted), state))
         limit = F.unix_micros(L.lateness_deadline("snapshot_date", lateness_hours))
-        over = limit < F.lit(newest) if newest is not None else F.lit(False)
-        closing = merged.where(over)
-        if not closing.isEmpty():
-            P.publish_parquet(finish(closing), folder("closed", batch_id))
-        P.publish_parquet(finish(merged.where(~over)), folder("published", batch_id))
-        if P.publish_parquet(merged.where(~over), folder("state", batch_id)):
+        newest, first_limit = stored.agg(F.max(F.unix_micros("landed_at")), F.min(limit)).first()
+        still_open = merged = stored.where(F.col("snapshot_date").isNotNull()).drop("landed_at")
+        if newest is not None and first_limit is not None and first_limit < newest:
+            P.publish_parquet(finish(merged.where(limit < F.lit(newest))), folder("closed", batch_id))
+            still_open = merged.where(limit >= F.lit(newest))
+        P.publish_parquet(finish(still_open), folder("published", batch_id))
+        if P.publish_parquet(still_open, folder("state", batch_id)):
             written.append(folder("state", batch_id))
-        store.drop(merged)
+        store.drop(stored)
         while len(written) > 2:
             remove_folder(spark, written.pop(0))
 
@@ -81,9 +82,11 @@ def start_reports_by_snapshot(
     spark: SparkSession, ingest_dir: str, out_dir: str, lateness_hours: int = L.LATENESS_HOURS, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep the five dashboard reports of every snapshot date up to date from the listings that count."""
-    sink = _closing_sink(
-        spark, out_dir, R.PARTS_DDL, R.report_parts, R.merge_parts, R.reports_from_parts, lateness_hours)
-    return start_query(L.counted_listings(spark, ingest_dir), out_dir, "reports_by_snapshot", "append", sink, trigger)
+    sink = _closing_sink(spark, out_dir, R.PARTS_DDL, R.report_parts, R.reports_from_parts, lateness_hours)
+    # A batch is read with all columns of its stream, so the stream has only those that the reports need.
+    listings = L.counted_listings(spark, ingest_dir).select(
+        "landed_at", "snapshot_date", "status", "neighborhood", "room_type", "host_name", "price")
+    return start_query(listings, out_dir, "reports_by_snapshot", "append", sink, trigger)
 
 
 def read_reports_by_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -96,10 +99,13 @@ def start_accepted_lines_by_snapshot(
 ) -> StreamingQuery:
     """Count the accepted lines of on-time files per snapshot date, from the ledger alone."""
 
-    def total(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("snapshot_date").agg(F.sum("accepted_lines").alias("accepted_lines"))
+    def total(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        rows = rows.select("snapshot_date", "accepted_lines", "landed_at")
+        rows = rows if earlier is None else rows.unionByName(earlier, allowMissingColumns=True)
+        return rows.groupBy("snapshot_date").agg(
+            F.sum("accepted_lines").alias("accepted_lines"), F.max("landed_at").alias("landed_at"))
 
-    sink = _closing_sink(spark, out_dir, _LINES_DDL, total, total, lambda rows: rows, lateness_hours)
+    sink = _closing_sink(spark, out_dir, _LINES_DDL, total, lambda rows: rows, lateness_hours)
     return start_query(L.ledger_entries(spark, ingest_dir), out_dir, "accepted_lines_by_snapshot", "append", sink, trigger)
 
 

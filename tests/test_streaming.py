@@ -209,6 +209,28 @@ def test_dates_close_once_and_late_files_stay_apart(spark, scratch):
     assert sorted(SJ.read_current_listings(spark, f"{scratch}/upsert").collect()) == sorted(want.collect())
 
 
+def test_reports_per_date_read_each_listing_once(spark, scratch):
+    first, second = _files()
+    out, read = f"{scratch}/reports", 0
+    # One batch each: on time; only late; only without dates; without any listing; and one that closes May.
+    for name, rows, landed_at, day in (
+            ("a", first, dt.datetime(2025, 5, 2), MAY), ("late", second, dt.datetime(2025, 5, 20), dt.date(2025, 1, 1)),
+            ("unlogged", second, None, None), ("empty", None, dt.datetime(2025, 7, 1), JUNE),
+            ("june", second, dt.datetime(2025, 6, 2), JUNE)):
+        named = [(f"listings/{name}.csv", n, line) for _, n, line in rows or []]
+        _deliver(spark, scratch, named, f"listings/{name}.csv", landed_at, day, name)
+        query = snapshots.start_reports_by_snapshot(spark, _ingest(spark, scratch), out)
+        query.awaitTermination()
+        read += sum(p["numInputRows"] for p in query.recentProgress)
+        assert len(published.published_batches(spark, f"{out}/closed")) == (name == "june")
+    listings = ledger.read_ingested_listings(spark, f"{scratch}/ingest")
+    assert read == listings.count() > 0
+    day = F.when(F.col("source_file") == "listings/a.csv", F.lit(MAY)).when(F.col("source_file") == "listings/june.csv", F.lit(JUNE))
+    dated = listings.withColumn("snapshot_date", day).where("snapshot_date IS NOT NULL")
+    got = snapshots.read_reports_by_snapshot(spark, out)
+    assert sorted(got.collect()) == sorted(H.reports_by_snapshot(dated).select(got.columns).collect())
+
+
 def test_current_listings_are_merged_from_the_stored_batch_in_the_columns_they_keep(spark, scratch, monkeypatch):
     first, second = _files()
     # Made-up lines: one listing twice in a file, one without an id, and a file without a date.
